@@ -29,9 +29,12 @@ ROUTES_BOTH_SPELLINGS: Mapping[str, str] = {**ROUTES, "systemd_journald": "host/
 UNKNOWN_TOPIC = "host/unknown"
 
 
-def topic_from_tags(measurement: Column, tags: Mapping[str, Sequence[str]] = TOPIC_TAGS) -> Column:
+def topic_from_tags(measurement: Column, tags: Mapping[str, Sequence[str]] = TOPIC_TAGS,
+                    available: set[str] | None = None) -> Column:
     expr = None
     for m, names in tags.items():
+        if available is not None and not set(names) <= available:
+            continue
         value = F.concat_ws("/", measurement, *[F.col(n) for n in names])
         expr = F.when(measurement == m, value) if expr is None else expr.when(measurement == m, value)
     return expr
@@ -43,7 +46,7 @@ def route_by_tags(df: DataFrame, tags: Mapping[str, Sequence[str]] = TOPIC_TAGS)
     Tag values are not escaped, so a null tag lets the next value take its
     level.  Measurements without a tag list get a null topic.
     """
-    return df.withColumn("topic", topic_from_tags(F.col("measurement"), tags))
+    return df.withColumn("topic", topic_from_tags(F.col("measurement"), tags, set(df.columns)))
 
 
 def document_measurement(document: Column) -> Column:
