@@ -51,10 +51,11 @@ def _by_measurement(builders: Mapping[str, Column], measurement: Column | None =
 
 def encode_payloads(df: DataFrame, fields: Mapping[str, Sequence[str]] = PAYLOAD_FIELDS) -> DataFrame:
     """Add ``payload``: JSON ``{"time": ns, "fields": {...}}`` with nulls kept."""
+    have = set(df.columns)
     builders = {
         m: F.to_json(F.struct(_ns(F.col("ingest_ts")).alias("time"),
                               F.struct(*[F.col(c) for c in cols]).alias("fields")), JSON_OPTS)
-        for m, cols in fields.items()
+        for m, cols in fields.items() if set(cols) <= have
     }
     return df.withColumn("payload", _by_measurement(builders))
 
@@ -62,7 +63,10 @@ def encode_payloads(df: DataFrame, fields: Mapping[str, Sequence[str]] = PAYLOAD
 def encode_documents(df: DataFrame, layout=DOCUMENT_LAYOUT) -> DataFrame:
     """Add ``document``: JSON ``{"measurement", "time", "tags", "fields"}``, nulls kept."""
     builders = {}
+    have = set(df.columns)
     for m, (tags, fields) in layout.items():
+        if not set(tags) | set(fields) <= have:
+            continue
         builders[m] = F.to_json(F.struct(
             F.lit(m).alias("measurement"),
             _ns(F.col("ingest_ts")).alias("time"),

@@ -34,7 +34,7 @@ def build_session(master: str | None = None, app: str = "logsift", **conf: str)
     b = SparkSession.builder.appName(app)
     if master:
         b = b.master(master)
-    for k, v in {**SESSION_CONF, "spark.ui.enabled": "false", **conf}.items():
+    for k, v in {**SESSION_CONF, "spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false", **conf}.items():
         b = b.config(k, v)
     return configure(b.getOrCreate())
 
@@ -64,3 +64,26 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Needed only by the Python data source; if the package is installed on
+    the executors already, shipping a copy is harmless.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="logsift-pkg-")
+    archive = shutil.make_archive(os.path.join(out_dir, "logsift"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir="logsift")
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
