@@ -44,7 +44,8 @@ def carry_forward_max(df: DataFrame, keys: Sequence[str], order: str, value: str
     keys = list(keys)
     b = "__bucket"
     df = df.withColumn(b, bucket)
-    inner = Window.partitionBy(*keys, b).orderBy(F.col(order)).rowsBetween(Window.unboundedPreceding, 0)
+    # A range frame: rows with equal ``order`` values are peers and share the result.
+    inner = Window.partitionBy(*keys, b).orderBy(F.col(order)).rangeBetween(Window.unboundedPreceding, 0)
     df = df.withColumn(out, F.max(value).over(inner))
     edges = df.groupBy(*keys, b).agg(F.max(value).alias("__bmax"))
     before = Window.partitionBy(*keys).orderBy(F.col(b)).rowsBetween(Window.unboundedPreceding, -1)
