@@ -34,6 +34,15 @@ def drop_empty_commands(df: DataFrame, col: str = "message") -> DataFrame:
     return df.filter(F.length(F.col(col)) > 0)
 
 
-def drop_unpublishable(df: DataFrame, topic: str = "topic", payload: str = "payload") -> DataFrame:
-    """Keep messages whose topic and payload are both non-null and non-empty."""
+def drop_unpublishable(df: DataFrame, topic: str = "topic", payload: str = "payload",
+                       metrics: str | None = "before_publish_check") -> DataFrame:
+    """Keep messages whose topic and payload are both non-null and non-empty.
+
+    With ``metrics`` set, the number of candidate messages is observed under
+    that name first (published minus observed = dropped).  The observation
+    point also keeps the check above the projection that built topic and
+    payload, so those are computed once rather than again inside the filter.
+    """
+    if metrics:
+        df = df.observe(metrics, F.count(F.lit(1)).alias("messages"))
     return df.filter((F.length(F.col(topic)) > 0) & (F.length(F.col(payload)) > 0))

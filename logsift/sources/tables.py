@@ -11,9 +11,20 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The table ``name`` under ``root`` (a file or a folder of parquet files)."""
-    return spark.read.parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
+    """The table ``name`` under ``root`` (a file or a folder of parquet files).
+
+    A table stored as fewer splits than half the cluster's cores (a small
+    file with one row group) is spread round-robin over the cores, since
+    the per-line regex work would otherwise run in a single task.  Large
+    tables arrive in many splits and are never reshuffled here.
+    """
+    df = spark.read.parquet(table_path(root, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < max(2, cores // 2):
+            df = df.repartition(cores)
+    return df
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
