@@ -194,17 +194,41 @@ def _field_text(v: Column) -> Column:
 
 
 def _last_wins_map(keys: Column, values: Column) -> Column:
-    """Map from parallel arrays, keeping the last value of a repeated key."""
+    """Map from parallel arrays, keeping the last value of a repeated key.
+
+    Distinct keys (the usual case) build the map directly; only a line with
+    a repeated key pays for the de-duplication.
+    """
     entries = F.reverse(F.arrays_zip(keys.alias("k"), values.alias("v")))
     rev_keys = F.transform(entries, lambda e: e["k"])
     firsts = F.filter(entries, lambda e, i: F.array_position(rev_keys, e["k"]) == i + 1)
-    return F.map_from_entries(F.reverse(firsts))
+    distinct = F.size(F.array_distinct(keys)) == F.size(keys)
+    return F.when(distinct, F.map_from_arrays(keys, values)).otherwise(F.map_from_entries(F.reverse(firsts)))
 
 
 def is_lp_blank_or_comment(line: Column) -> Column:
     return (F.length(F.btrim(line, F.lit(WHITESPACE_CHARS))) == 0) | line.startswith("#")
 
 
+def _lp_parts(line: Column) -> tuple[Column, Column, Column, Column, Column]:
+    """(ok, measurement, tag part, field part, timestamp) of a line in one regex pass.
+
+    ``regexp_replace`` rewrites a matching line into its four groups joined
+    by NUL, so the grammar is evaluated once per line.  A line that already
+    holds a NUL cannot use that separator and takes the group-by-group path.
+    """
+    sep = "\u0000"
+    packed = F.regexp_replace(line, LP_LINE, "$1" + sep + "$2" + sep + "$3" + sep + "$4")
+    parts = F.split(packed, sep, 4)
+    has_nul = line.contains(sep)
+    ok = F.when(has_nul, line.rlike(LP_LINE)).otherwise(packed.contains(sep))
+
+    def part(i: int) -> Column:
+        return F.when(has_nul, F.regexp_extract(line, LP_LINE, i + 1)).otherwise(F.get(parts, i))
+
+    return ok, part(0), part(1), part(2), part(3)
+
+
 def decode_line_protocol(df: DataFrame, col: str = "line") -> DataFrame:
     """Parse line protocol into ``measurement``, ``tags``, ``fields``, ``time_ns``.
 
@@ -213,26 +237,29 @@ def decode_line_protocol(df: DataFrame, col: str = "line") -> DataFrame:
     Map values are text: strings unquoted and unescaped, integers without
     their ``i``.  One trailing LF is removed first.
     """
-    work = "__lp"
+    work, parsed = "__lp", "__parts"
     out = df.filter(~is_lp_blank_or_comment(F.col(col))).withColumn(
         work, F.regexp_replace(F.col(col), r"\n\z", ""))
-    line = F.col(work)
-    ok = line.rlike(LP_LINE)
-    meas = F.regexp_extract(line, LP_LINE, 1)
-    tag_part = F.regexp_extract(line, LP_LINE, 2)
-    field_part = F.regexp_extract(line, LP_LINE, 3)
-    ts = F.regexp_extract(line, LP_LINE, 4)
-    tag_keys = F.transform(F.call_function("regexp_extract_all", tag_part, F.lit(_TAG_PAIR), F.lit(1)), _unescape_token)
-    tag_vals = F.transform(F.call_function("regexp_extract_all", tag_part, F.lit(_TAG_PAIR), F.lit(2)), _unescape_token)
-    f_keys = F.transform(F.call_function("regexp_extract_all", field_part, F.lit(_FIELD_PAIR), F.lit(1)), _unescape_token)
-    f_vals = F.transform(F.call_function("regexp_extract_all", field_part, F.lit(_FIELD_PAIR), F.lit(2)), _field_text)
+    ok, meas, tag_part, field_part, ts = _lp_parts(F.col(work))
+    out = out.withColumn(parsed, F.struct(ok.alias("ok"), meas.alias("meas"), tag_part.alias("tags"),
+                                          field_part.alias("fields"), ts.alias("ts")))
+    p = F.col(parsed)
+    tag_keys = F.transform(F.call_function("regexp_extract_all", p["tags"], F.lit(_TAG_PAIR), F.lit(1)),
+                           _unescape_token)
+    tag_vals = F.transform(F.call_function("regexp_extract_all", p["tags"], F.lit(_TAG_PAIR), F.lit(2)),
+                           _unescape_token)
+    f_keys = F.transform(F.call_function("regexp_extract_all", p["fields"], F.lit(_FIELD_PAIR), F.lit(1)),
+                         _unescape_token)
+    f_vals = F.transform(F.call_function("regexp_extract_all", p["fields"], F.lit(_FIELD_PAIR), F.lit(2)),
+                         _field_text)
+    good = p["ok"]
     return out.withColumns({
-        "malformed": ~ok,
-        "measurement": F.when(ok, _unescape_token(meas)),
-        "tags": F.when(ok, _last_wins_map(tag_keys, tag_vals)),
-        "fields": F.when(ok, _last_wins_map(f_keys, f_vals)),
-        "time_ns": F.when(ok & (F.length(ts) > 0), ts.try_cast("bigint")),
-    }).drop(work)
+        "malformed": ~good,
+        "measurement": F.when(good, _unescape_token(p["meas"])),
+        "tags": F.when(good, _last_wins_map(tag_keys, tag_vals)),
+        "fields": F.when(good, _last_wins_map(f_keys, f_vals)),
+        "time_ns": F.when(good & (F.length(p["ts"]) > 0), p["ts"].try_cast("bigint")),
+    }).drop(work, parsed)
 
 
 # ---------------------------------------------------------------- JSON decoding
