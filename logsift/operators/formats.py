@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logsift.functions import times
 from logsift.functions.text import WHITESPACE_CHARS
 
 JSON_OPTS = {"ignoreNullFields": "false"}
@@ -301,5 +302,5 @@ def variant_long(v: Column, path: str) -> Column:
 
 
 def ns_to_timestamp(ns: Column) -> Column:
-    """Epoch nanoseconds to a timestamp, truncated to microseconds."""
-    return F.timestamp_micros(F.floor(ns / F.lit(1000)).cast("bigint"))
+    """Epoch nanoseconds to a timestamp, truncated to microseconds (null if out of range)."""
+    return times.ns_to_timestamp(ns)

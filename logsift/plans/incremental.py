@@ -20,6 +20,11 @@ def earliest_per_identity(df: DataFrame) -> DataFrame:
     return df.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
 
 
+def identity_table(path: str) -> SnapshotTable:
+    """The event table keyed by line identity, keeping each identity's earliest read."""
+    return SnapshotTable(path, earliest_per_identity, IDENTITY, ["ingest_ts", "line_id"])
+
+
 def landed_events(lines: dict[str, DataFrame]) -> DataFrame:
     """Typed event rows (with ``byte_offset``) from raw line frames of the three logs."""
     keys = ["line_id", "host", "origin", "byte_offset"]
@@ -44,7 +49,7 @@ def event_table_merge(spark: SparkSession, root: str, out: str | None = None, ba
     identity keeps its earliest read.
     """
     path = out or work_dir(spark, "event_table_merge")
-    table = SnapshotTable(path, earliest_per_identity)
+    table = identity_table(path)
     names = ["shell_lines", "audit_lines", "journal_lines"]
     frames = {n: read_table(spark, root, n) for n in names}
     bounds = None
@@ -108,7 +113,7 @@ def ancestry(nodes: DataFrame, max_rounds: int = 32) -> DataFrame:
             break
     return state.select("host", "pid", "ppid", "exe", "ancestors",
                         F.size("ancestors").cast("bigint").alias("depth"),
-                        F.coalesce(F.element_at("ancestors", -1), F.col("pid")).alias("root_pid"), "cyclic")
+                        F.coalesce(F.try_element_at("ancestors", F.lit(-1)), F.col("pid")).alias("root_pid"), "cyclic")
 
 
 def process_ancestry(spark: SparkSession, root: str) -> DataFrame:

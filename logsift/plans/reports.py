@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logsift.functions.text import WS
+from logsift.functions.times import micros_to_timestamp
 from logsift.functions.windows import carry_forward_max, previous_value, top_k
 from logsift.operators import audit as audit_ops
 from logsift.operators import routing
@@ -25,6 +26,11 @@ def _micros(ts: str | Column) -> Column:
     return F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
 
 
+def _epoch_micros(sec: Column, ms: Column) -> Column:
+    """Seconds and milliseconds to epoch microseconds; null instead of overflowing."""
+    return F.try_add(F.try_multiply(sec, F.lit(MICROS)), F.try_multiply(ms, F.lit(1000)))
+
+
 def _once(spark, root, table):
     """Raw lines of ``table``, each line identity once (earliest read)."""
     return base.line_once(read_table(spark, root, table))
@@ -98,12 +104,27 @@ def ingest_lag_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000)
     sec = F.regexp_extract("value", pat, 1).try_cast("bigint")
     ms = F.regexp_extract("value", pat, 2).try_cast("bigint")
     rows = lines.filter(F.col("value").rlike(pat)).withColumn(
-        "lag_s", (_micros("landed_at") - (sec * MICROS + ms * 1000)) / F.lit(float(MICROS)))
+        "lag_s", F.try_subtract(_micros("landed_at"), _epoch_micros(sec, ms)) / F.lit(float(MICROS)))
     q = F.percentile_approx("lag_s", [0.5, 0.95, 0.99], accuracy)
     return rows.groupBy("host").agg(F.count(F.lit(1)).alias("n"), q.alias("__q")).select(
         "host", "n", F.col("__q")[0].alias("p50"), F.col("__q")[1].alias("p95"), F.col("__q")[2].alias("p99"))
 
 
+# Exact per-host lags, in DuckDB SQL over the audit_lines view: the approximate
+# percentiles above must fall within 1% of the row count, in rank, of these.
+INGEST_LAG_EXACT_SQL = """
+select host, count(*) as n,
+  quantile_disc(lag_s, 0.5) as p50, quantile_disc(lag_s, 0.95) as p95, quantile_disc(lag_s, 0.99) as p99
+from (
+  select host, (epoch_us(landed_at) - (cast(regexp_extract(value, 'msg=audit\(([0-9]+)\.([0-9]{3}):', 1) as bigint) * 1000000
+      + cast(regexp_extract(value, 'msg=audit\(([0-9]+)\.([0-9]{3}):', 2) as bigint) * 1000)) / 1e6 as lag_s
+  from audit_lines
+  where regexp_matches(value, 'msg=audit\(([0-9]+)\.([0-9]{3}):')
+)
+group by host
+"""
+
+
 def distinct_attackers_hourly_approx(spark: SparkSession, root: str, exact_below: int | None = None,
                                      rsd: float = 0.01) -> DataFrame:
     """Distinct source addresses per host and UTC hour.
@@ -261,7 +282,7 @@ def assemble_audit_events(records: DataFrame) -> DataFrame:
         pick("execve", ["args"]).alias("__exe"),
         pick("path", ["path"]).alias("__path"),
     )
-    event_ts = F.timestamp_micros(F.col("__sec") * MICROS + F.col("__ms") * 1000)
+    event_ts = micros_to_timestamp(_epoch_micros(F.col("__sec"), F.col("__ms")))
     return agg.select(
         "host", "origin", "serial", event_ts.alias("event_ts"), "n_records", "record_types",
         *[F.col("__sys")[c].alias(c) for c in sys_cols],

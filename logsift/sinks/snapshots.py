@@ -1,15 +1,23 @@
-"""A keyed table updated by merges, stored as committed snapshot versions.
+"""A keyed table of first occurrences, grown by idempotent merges.
 
-Each merge reads the latest committed version, folds the new batch in,
-writes the next version to its own folder and then appends a one-row
-commit record.  A merge that dies before its commit leaves the table at
-the previous version, and replaying a batch yields the same content, so
-merges are idempotent.
+The table keeps, per key, the row that sorts first by an ordering (for
+log lines: earliest read, then smallest id).  Each merge writes one new
+part and appends a commit record ``(version, base)``; the table is every
+part from ``base`` to the latest committed version.
+
+* In-order merges (no batch row sorts before the stored row of its key)
+  append only the rows whose keys are new: one anti-join on the key, and
+  the stored parts are never rewritten.
+* A merge that would replace stored rows writes a full new snapshot part
+  and moves ``base`` to it.
+
+A merge that dies before its commit record leaves the table unchanged;
+replaying a batch adds nothing, since its keys are already stored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,30 +25,61 @@ from pyspark.sql.utils import AnalysisException
 
 
 class SnapshotTable:
-    def __init__(self, path: str, collapse: Callable[[DataFrame], DataFrame]):
+    def __init__(self, path: str, collapse: Callable[[DataFrame], DataFrame], keys: Sequence[str],
+                 order: Sequence[str]):
         self.path = path.rstrip("/")
         self.collapse = collapse
+        self.keys = list(keys)
+        self.order = list(order)
 
     def _commits(self) -> str:
         return f"{self.path}/_commits"
 
-    def version(self, spark: SparkSession) -> int | None:
+    def _part(self, version: int) -> str:
+        return f"{self.path}/part-{version:08d}"
+
+    def head(self, spark: SparkSession) -> tuple[int, int] | None:
+        """(latest version, its base version), or None for an empty table."""
         try:
-            row = spark.read.parquet(self._commits()).agg(F.max("version")).first()
+            row = spark.read.parquet(self._commits()).orderBy(F.col("version").desc()).first()
         except AnalysisException:
             return None
-        return None if row is None or row[0] is None else int(row[0])
+        return None if row is None else (int(row["version"]), int(row["base"]))
+
+    def version(self, spark: SparkSession) -> int | None:
+        h = self.head(spark)
+        return None if h is None else h[0]
 
     def read(self, spark: SparkSession) -> DataFrame | None:
-        v = self.version(spark)
-        return None if v is None else spark.read.parquet(f"{self.path}/v{v}")
+        h = self.head(spark)
+        if h is None:
+            return None
+        return spark.read.parquet(*[self._part(v) for v in range(h[1], h[0] + 1)])
+
+    def _commit(self, spark: SparkSession, version: int, base: int) -> None:
+        spark.createDataFrame([(version, base)], "version long, base long").write.mode("append").parquet(
+            self._commits())
 
     def merge(self, spark: SparkSession, batch: DataFrame) -> int:
         """Fold ``batch`` into the table; returns the new version number."""
-        v = self.version(spark)
-        current = None if v is None else spark.read.parquet(f"{self.path}/v{v}")
-        combined = batch if current is None else current.unionByName(batch.select(*current.columns))
-        nxt = 0 if v is None else v + 1
-        self.collapse(combined).write.mode("overwrite").parquet(f"{self.path}/v{nxt}")
-        spark.createDataFrame([(nxt,)], "version long").write.mode("append").parquet(self._commits())
+        h = self.head(spark)
+        fresh = self.collapse(batch)
+        if h is None:
+            fresh.write.mode("overwrite").parquet(self._part(0))
+            self._commit(spark, 0, 0)
+            return 0
+        version, base = h
+        current = self.read(spark)
+        fresh = fresh.select(*current.columns)
+        nxt = version + 1
+        stored = current.select(*self.keys, F.struct(*self.order).alias("__stored"))
+        joined = fresh.withColumn("__new", F.struct(*self.order)).join(stored, self.keys, "left")
+        out_of_order = joined.filter(F.col("__stored").isNotNull() & (F.col("__new") < F.col("__stored")))
+        if out_of_order.isEmpty():
+            inserts = joined.filter(F.col("__stored").isNull()).select(*current.columns)
+            inserts.write.mode("overwrite").parquet(self._part(nxt))
+            self._commit(spark, nxt, base)
+        else:
+            self.collapse(current.unionByName(fresh)).write.mode("overwrite").parquet(self._part(nxt))
+            self._commit(spark, nxt, nxt)
         return nxt

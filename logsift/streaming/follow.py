@@ -4,36 +4,43 @@ Collectors drop complete files into the folder; each new file's lines are
 emitted once, and the checkpoint resumes after a restart.  With
 ``start='latest'`` the files already present when the job first starts are
 skipped: their newest modification time is saved beside the checkpoint on
-the first start and reused on every restart.
+the first start and reused on every restart.  Listing and the saved cutoff
+go through Spark, so any file system Spark can reach works.
 """
 
 from __future__ import annotations
 
-import os
 import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 
-def _cutoff_file(checkpoint: str) -> str:
-    return os.path.join(checkpoint.removeprefix("file:"), "start_cutoff_ms")
-
-
-def start_cutoff(folder: str, checkpoint: str) -> int:
-    """Milliseconds: files modified at or before this were present at first start."""
-    marker = _cutoff_file(checkpoint)
-    if os.path.exists(marker):
-        with open(marker) as f:
-            return int(f.read().strip())
-    newest = 0
-    for dirpath, _, files in os.walk(folder.removeprefix("file:")):
-        for name in files:
-            newest = max(newest, int(os.path.getmtime(os.path.join(dirpath, name)) * 1000))
-    cutoff = newest if newest else int(time.time() * 1000) - 1
-    os.makedirs(os.path.dirname(marker), exist_ok=True)
-    with open(marker, "w") as f:
-        f.write(str(cutoff))
+def _cutoff_path(checkpoint: str) -> str:
+    return checkpoint.rstrip("/") + "_start_cutoff"
+
+
+def newest_file_millis(spark: SparkSession, folder: str) -> int | None:
+    """Newest modification time (ms) among files under ``folder``; file contents are not read."""
+    try:
+        listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    except AnalysisException:
+        return None
+    row = listing.select(F.max(F.unix_millis("modificationTime")).alias("m")).first()
+    return None if row is None else row["m"]
+
+
+def start_cutoff(spark: SparkSession, folder: str, checkpoint: str) -> int:
+    """Milliseconds: files modified at or before this were present at the first start."""
+    path = _cutoff_path(checkpoint)
+    try:
+        return int(spark.read.schema("cutoff_ms long").json(path).first()["cutoff_ms"])
+    except (AnalysisException, TypeError):
+        pass
+    newest = newest_file_millis(spark, folder)
+    cutoff = newest if newest is not None else int(time.time() * 1000) - 1
+    spark.createDataFrame([(cutoff,)], "cutoff_ms long").coalesce(1).write.mode("overwrite").json(path)
     return cutoff
 
 
@@ -41,14 +48,15 @@ def follow_logs(spark: SparkSession, folder: str, source: str, checkpoint: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of files landing in ``folder`` as a stream of (origin_path, source, value).
 
-    ``start='earliest'`` also emits the files already present.
+    Lines are cut on LF only.  ``start='earliest'`` also emits the files
+    already present.
     """
     reader = spark.readStream.option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.text(folder)
     if start == "latest":
-        cutoff = start_cutoff(folder, checkpoint)
+        cutoff = start_cutoff(spark, folder, checkpoint)
         mtime_ms = F.unix_millis(F.col("_metadata.file_modification_time"))
         df = df.filter(mtime_ms > F.lit(cutoff))
     return df.select(F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?", "").alias("origin_path"),
