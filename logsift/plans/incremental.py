@@ -52,13 +52,12 @@ def event_table_merge(spark: SparkSession, root: str, out: str | None = None, ba
     table = identity_table(path)
     names = ["shell_lines", "audit_lines", "journal_lines"]
     frames = {n: read_table(spark, root, n) for n in names}
-    bounds = None
-    for n in names:
-        b = frames[n].agg(F.min("landed_at").alias("lo"), F.max("landed_at").alias("hi")).first()
-        if b["lo"] is not None:
-            bounds = (b["lo"], b["hi"]) if bounds is None else (min(bounds[0], b["lo"]), max(bounds[1], b["hi"]))
-    if bounds is not None:
-        lo, hi = (F.lit(t).cast("timestamp") for t in bounds)
+    times = frames["shell_lines"].select("landed_at")
+    for n in names[1:]:
+        times = times.unionByName(frames[n].select("landed_at"))
+    b = times.agg(F.min("landed_at").alias("lo"), F.max("landed_at").alias("hi")).first()
+    if b["lo"] is not None:
+        lo, hi = (F.lit(t).cast("timestamp") for t in (b["lo"], b["hi"]))
         span = F.unix_micros(hi) - F.unix_micros(lo) + 1
         for i in range(batches):
             def part(df, i=i):
