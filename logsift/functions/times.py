@@ -16,7 +16,10 @@ def micros_to_timestamp(micros: Column) -> Column:
 
 
 def ns_to_timestamp(ns: Column) -> Column:
-    """Epoch nanoseconds (integral or not) to a timestamp truncated to microseconds."""
-    micros = F.floor(ns / F.lit(1000))
-    in_range = (ns / F.lit(1000)).between(F.lit(float(MIN_MICROS)), F.lit(float(MAX_MICROS)))
-    return F.when(in_range, micros_to_timestamp(micros.try_cast("bigint")))
+    """Epoch nanoseconds (integral or not) to a timestamp truncated to microseconds.
+
+    The division is exact decimal arithmetic: a double cannot hold a
+    nanosecond epoch (about 1.7e18) to the unit.
+    """
+    micros = F.floor(ns.try_cast("decimal(38,3)") / F.lit(1000)).try_cast("bigint")
+    return micros_to_timestamp(micros)

@@ -20,8 +20,10 @@ def _time_ns(v: Column) -> Column:
     """``time`` as a number of nanoseconds (integral or not)."""
     as_long = F.call_function("try_variant_get", v, F.lit("$.time"), F.lit("bigint"))
     as_double = F.call_function("try_variant_get", v, F.lit("$.time"), F.lit("double"))
-    return F.when(variant_type(v, "$.time").isin("BIGINT", "INT", "SMALLINT", "TINYINT"), as_long.cast("double")) \
-        .otherwise(as_double)
+    as_decimal = F.call_function("try_variant_get", v, F.lit("$.time"), F.lit("decimal(38,3)"))
+    integral = variant_type(v, "$.time").isin("BIGINT", "INT", "SMALLINT", "TINYINT")
+    return F.when(integral, as_long.cast("decimal(38,3)")).otherwise(
+        F.coalesce(as_decimal, as_double.try_cast("decimal(38,3)")))
 
 
 def _topic_tags(topic: Column, measurement: Column) -> dict[str, Column]:
