@@ -171,9 +171,9 @@ def encode_line_protocol(df: DataFrame, verbatim: bool = False) -> DataFrame:
 _ESC_TOKEN = r"(?:[^,=\\ ]++|\\.)++"
 _MEAS = r"(?:[^,\\ ]++|\\.)++"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_INT = r"[+-]?[0-9]+[iu]"
+_INT = r"[+-]?[0-9]+i"
 _FLOAT = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-_BOOL = r"(?:TRUE|True|true|FALSE|False|false|t|T|f|F)"
+_BOOL = r"(?:true|false)"
 _VALUE = rf"(?:{_STRING}|{_INT}|{_FLOAT}|{_BOOL})"
 _FIELD = rf"{_ESC_TOKEN}={_VALUE}"
 LP_LINE = (rf"(?s)^({_MEAS})((?:,{_ESC_TOKEN}={_ESC_TOKEN})*+) ({_FIELD}(?:,{_FIELD})*+)"
@@ -190,7 +190,7 @@ def _field_text(v: Column) -> Column:
     """Field value as map text: strings unquoted and unescaped, integers without suffix."""
     is_str = v.startswith('"')
     inner = F.regexp_replace(F.substring(v, F.lit(2), F.length(v) - F.lit(2)), r'(?s)\\(["\\])', "$1")
-    is_int = v.rlike(r"^[+-]?[0-9]+[iu]\z")
+    is_int = v.rlike(r"^[+-]?[0-9]+i\z")
     return F.when(is_str, inner).when(is_int, F.substring(v, F.lit(1), F.length(v) - F.lit(1))).otherwise(v)
 
 
