@@ -63,3 +63,14 @@ def level(col: Column | str, n: int) -> Column:
     """The ``n``-th (1-based) '/'-separated level of a topic string."""
     c = F.col(col) if isinstance(col, str) else col
     return F.get(F.split(c, "/", -1), n - 1)
+
+
+def bind(value: Column, body) -> Column:
+    """``body(v)`` with ``v`` bound to ``value`` evaluated once per row.
+
+    Expressions inside higher-order-function lambdas are evaluated per
+    element; an outer array referenced from a lambda would be rebuilt for
+    every element (regexes and sorts included).  Binding it as a lambda
+    variable computes it once.
+    """
+    return F.get(F.transform(F.array(value), body), 0)

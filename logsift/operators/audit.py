@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsift.functions import rules as R
-from logsift.functions.text import WS, first_match, to_long
+from logsift.functions.text import WS, bind, first_match, to_long
 
 MEASUREMENT = "auditd_log"
 
@@ -113,12 +113,11 @@ def arguments(raw: Column, profile: str = "typed") -> Column:
         ),
         _below_argc,
     )
-    ordered = F.array_sort(cands)
-    firsts = F.filter(
-        ordered,
-        lambda x, i: (i == 0) | (F.get(ordered, i - 1)["idx"] != x["idx"]),
-    )
-    return F.nullif(F.array_join(F.transform(firsts, lambda x: x["val"]), " "), F.lit(""))
+    def _firsts(ordered: Column) -> Column:
+        kept = F.filter(ordered, lambda x, i: (i == 0) | (F.get(ordered, i - 1)["idx"] != x["idx"]))
+        return F.transform(kept, lambda x: x["val"])
+
+    return F.nullif(F.array_join(bind(F.array_sort(cands), _firsts), " "), F.lit(""))
 
 
 def audit_keep(rtype: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsift.functions import times
-from logsift.functions.text import WHITESPACE_CHARS
+from logsift.functions.text import WHITESPACE_CHARS, bind
 
 JSON_OPTS = {"ignoreNullFields": "false"}
 
@@ -200,11 +200,13 @@ def _last_wins_map(keys: Column, values: Column) -> Column:
     Distinct keys (the usual case) build the map directly; only a line with
     a repeated key pays for the de-duplication.
     """
-    entries = F.reverse(F.arrays_zip(keys.alias("k"), values.alias("v")))
-    rev_keys = F.transform(entries, lambda e: e["k"])
-    firsts = F.filter(entries, lambda e, i: F.array_position(rev_keys, e["k"]) == i + 1)
+    def _last_wins(entries: Column) -> Column:
+        return bind(F.transform(entries, lambda e: e["k"]), lambda rev_keys: F.map_from_entries(F.reverse(
+            F.filter(entries, lambda e, i: F.array_position(rev_keys, e["k"]) == i + 1))))
+
+    reversed_entries = F.reverse(F.arrays_zip(keys.alias("k"), values.alias("v")))
     distinct = F.size(F.array_distinct(keys)) == F.size(keys)
-    return F.when(distinct, F.map_from_arrays(keys, values)).otherwise(F.map_from_entries(F.reverse(firsts)))
+    return F.when(distinct, F.map_from_arrays(keys, values)).otherwise(bind(reversed_entries, _last_wins))
 
 
 def is_lp_blank_or_comment(line: Column) -> Column:

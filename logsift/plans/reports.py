@@ -112,7 +112,7 @@ def ingest_lag_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000)
 
 # Exact per-host lags, in DuckDB SQL over the audit_lines view: the approximate
 # percentiles above must fall within 1% of the row count, in rank, of these.
-INGEST_LAG_EXACT_SQL = """
+INGEST_LAG_EXACT_SQL = r"""
 select host, count(*) as n,
   quantile_disc(lag_s, 0.5) as p50, quantile_disc(lag_s, 0.95) as p95, quantile_disc(lag_s, 0.99) as p99
 from (
