@@ -12,7 +12,10 @@ def spark(tmp_path_factory):
         "logsift-tests",
         **{
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            # A fixed, pre-touched heap: the tests start many short jobs, and a
+            # heap that keeps growing pays for fresh memory inside each of them.
+            "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": "-Xms3g -Xmn768m -XX:+AlwaysPreTouch",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         },
     )
