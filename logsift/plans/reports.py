@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logsift.functions.text import WS
+from logsift.functions.text import WS, strip
 from logsift.functions.times import micros_to_timestamp
 from logsift.functions.windows import carry_forward_max, previous_value, top_k
 from logsift.operators import audit as audit_ops
@@ -176,6 +176,34 @@ def audit_serial_gaps(spark: SparkSession, root: str, bucket_size: int = 1 << 16
                        (F.col("serial") - F.col("prev") - 1).alias("missing"))
 
 
+def audit_record_type_counts(spark: SparkSession, root: str, baseline_hours: int = 24) -> DataFrame:
+    """Hourly audit record counts per host and record type, against a trailing baseline.
+
+    Spots a host whose audit stream goes quiet or bursts.  Each line identity
+    counts once, in the UTC hour it was collected (``landed_at``): the
+    question is whether records keep arriving.  ``baseline`` is the mean
+    hourly count over the preceding ``baseline_hours`` hours, silent hours
+    counting as zero; ``ratio`` is ``n / baseline`` (null when the baseline
+    is zero); ``quiet_hours_after`` is the number of whole hours without a
+    record of that type before the next hour that has one (null after the
+    last).  Counts are combined map-side before the shuffle, so the windows
+    see at most one row per key and hour, however busy a host is.
+    """
+    rt = audit_ops.record_type(strip(F.col("value")))
+    recs = _once(spark, root, "audit_lines").select(
+        "host", rt.alias("record_type"), F.date_trunc("hour", "landed_at").alias("hour"))
+    counts = recs.filter(F.col("record_type").isNotNull()).groupBy("host", "record_type", "hour").agg(
+        F.count(F.lit(1)).alias("n"))
+    counts = counts.withColumn("__h", F.floor(_micros("hour") / F.lit(3600 * MICROS)))
+    w = Window.partitionBy("host", "record_type").orderBy("__h")
+    trailing = F.coalesce(F.sum("n").over(w.rangeBetween(-baseline_hours, -1)), F.lit(0))
+    baseline = (trailing / F.lit(float(baseline_hours))).alias("baseline")
+    return counts.select(
+        "host", "record_type", "hour", "n", baseline,
+        F.when(baseline > 0, F.col("n") / baseline).alias("ratio"),
+        (F.lead("__h").over(w) - F.col("__h") - 1).alias("quiet_hours_after"))
+
+
 def compromise_after_bruteforce(spark: SparkSession, root: str, min_failures: int = 3,
                                 window_s: int = 3600) -> DataFrame:
     """Successful logins preceded by ``min_failures`` failures from the same address.

@@ -175,3 +175,44 @@ def test_reputation_enrich_windows(spark, tmp_path):
     got = {r["src_ip"]: (r["n_lists"], r["max_score"], r["categories"])
            for r in reports.reputation_enrich(spark, root).collect()}
     assert got == {"203.0.113.7": (1, 70.0, ["scanner"]), "203.0.113.9": (0, None, [])}
+
+
+def test_audit_record_type_counts(spark, tmp_path):
+    # made-up audit records over three days, with silent stretches, rereads and junk lines
+    rnd = random.Random(11)
+    events = []
+    for _ in range(600):
+        host = rnd.choice(HOSTS)
+        hour = rnd.choice(list(range(0, 10)) + list(range(30, 34)) + [60, 61, 71])
+        secs = hour * 3600 + rnd.randrange(0, 3600)
+        rtype = rnd.choice(["SYSCALL", "EXECVE", "USER_LOGIN"])
+        events.append((host, "/var/log/audit/audit.log", secs, f"type={rtype} msg=audit(1710378000.{secs % 1000:03d}:{secs}): x=1"))
+    events += [("hp-gw-01", "/var/log/audit/audit.log", 100, "garbage without a record type"),
+               ("hp-gw-01", "/var/log/audit/audit.log", 200, "   ")]
+    rows = lines(events)
+    # rereads land hours later; the earliest read decides the hour
+    rows += [reread(r, 10_000 + i, 7200) for i, r in enumerate(rows[:50])]
+    root = new_root(tmp_path)
+    write_table(spark, root, "audit_lines", rows)
+
+    once = {}
+    for r in sorted(rows, key=lambda r: (r[4], r[0])):
+        once.setdefault((r[1], r[2], r[3]), r)
+    counts = Counter()
+    for r in once.values():
+        if r[5].startswith("type="):
+            rtype = r[5].split()[0][5:]
+            counts[(r[1], rtype, r[4].replace(minute=0, second=0, microsecond=0))] += 1
+    want = {}
+    for (host, rtype, hour), n in counts.items():
+        prev = sum(counts.get((host, rtype, hour - dt.timedelta(hours=k)), 0) for k in range(1, 25))
+        later = sorted(h for (h2, t2, h) in counts if (h2, t2) == (host, rtype) and h > hour)
+        quiet = None if not later else int((later[0] - hour).total_seconds() // 3600) - 1
+        base = prev / 24.0
+        want[(host, rtype, hour)] = (n, round(base, 9), None if base == 0 else round(n / base, 9), quiet)
+    got = {(r["host"], r["record_type"], r["hour"]): (r["n"], round(r["baseline"], 9),
+                                                      None if r["ratio"] is None else round(r["ratio"], 9),
+                                                      r["quiet_hours_after"])
+           for r in reports.audit_record_type_counts(spark, root).collect()}
+    assert got == want
+    assert any(v[3] and v[3] > 0 for v in want.values()) and any(v[1] > 0 for v in want.values())
