@@ -34,6 +34,29 @@ def previous_value(df: DataFrame, keys: Sequence[str], order: str, bucket: Colum
     return joined.withColumn(out, F.coalesce(F.col(out), F.col("__carried"))).drop("__carried", b)
 
 
+def next_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], fields: Sequence[str], bucket: Column,
+             out: str = "next") -> DataFrame:
+    """Add ``out``: a struct of ``order`` and ``fields`` from the next row of the same key.
+
+    ``order`` must order each key's rows totally, and ``bucket`` must not
+    decrease along it.  The ``lead`` runs inside (key, bucket) windows; the
+    last row of a bucket takes the first row of the next non-empty bucket,
+    so one busy key is spread over its buckets.  The last row gets null.
+    """
+    keys = list(keys)
+    b = "__bucket"
+    df = df.withColumn(b, bucket)
+    row = F.struct(*[F.col(c) for c in [*order, *fields]])
+    inner = Window.partitionBy(*keys, b).orderBy(*[F.col(c) for c in order])
+    df = df.withColumn(out, F.lead(row).over(inner))
+    # First row of each non-empty bucket, handed to the bucket before it.
+    edges = df.groupBy(*keys, b).agg(F.min(row).alias("__first"))
+    carry = Window.partitionBy(*keys).orderBy(F.col(b))
+    edges = edges.withColumn("__carried", F.lead("__first").over(carry)).select(*keys, b, "__carried")
+    joined = df.join(edges, on=[*keys, b], how="left")
+    return joined.withColumn(out, F.coalesce(F.col(out), F.col("__carried"))).drop("__carried", b)
+
+
 def carry_forward_max(df: DataFrame, keys: Sequence[str], order: str, value: str, bucket: Column,
                       out: str) -> DataFrame:
     """Add ``out``: the running max of ``value`` (nulls ignored) up to each row.

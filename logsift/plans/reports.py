@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from logsift.functions.text import WS, strip
 from logsift.functions.times import micros_to_timestamp
-from logsift.functions.windows import carry_forward_max, previous_value, top_k
+from logsift.functions.windows import carry_forward_max, next_row, previous_value, top_k
 from logsift.operators import audit as audit_ops
 from logsift.operators import routing
 from logsift.plans import base
@@ -230,15 +230,21 @@ def compromise_after_bruteforce(spark: SparkSession, root: str, min_failures: in
                          F.col("failures").cast("bigint"), "first_failure")
 
 
-def session_pairing(spark: SparkSession, root: str) -> DataFrame:
-    """Pair each login-session opening with its closing, per host and session id."""
+def session_pairing(spark: SparkSession, root: str, bucket_s: int = 3600) -> DataFrame:
+    """Pair each login-session opening with its closing, per host and session id.
+
+    An opening pairs with the next event of its (host, session id) when that
+    event is a closing.  The next event is found inside ``bucket_s`` time
+    buckets with the first event of the following bucket carried over, so a
+    host that reuses one session id heavily is not sorted in a single task.
+    """
     j = base.journal_records(_once(spark, root, "journal_lines")).filter(
         F.col("session_id").isNotNull() & F.col("event_type").isin("session_open", "session_close"))
-    w = Window.partitionBy("host", "session_id").orderBy("ingest_ts", "line_id")
-    j = j.withColumn("__next_type", F.lead("event_type").over(w)).withColumn(
-        "__next_ts", F.lead("ingest_ts").over(w))
+    j = j.select("host", "session_id", "ingest_ts", "line_id", "user", "event_type")
+    j = next_row(j, ["host", "session_id"], ["ingest_ts", "line_id"], ["event_type"],
+                 F.floor(_micros("ingest_ts") / F.lit(bucket_s * MICROS)), out="__next")
     opens = j.filter(F.col("event_type") == "session_open")
-    closed = F.when(F.col("__next_type") == "session_close", F.col("__next_ts"))
+    closed = F.when(F.col("__next.event_type") == "session_close", F.col("__next.ingest_ts"))
     return opens.select(
         "host", "session_id", F.col("ingest_ts").alias("opened_at"), F.col("line_id").alias("open_line_id"),
         "user", closed.alias("closed_at"),

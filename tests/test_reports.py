@@ -216,3 +216,40 @@ def test_audit_record_type_counts(spark, tmp_path):
            for r in reports.audit_record_type_counts(spark, root).collect()}
     assert got == want
     assert any(v[3] and v[3] > 0 for v in want.values()) and any(v[1] > 0 for v in want.values())
+
+
+def test_session_pairing_across_buckets(spark, tmp_path):
+    # made-up logind lines: one session id reused heavily on one host, opens without closes,
+    # closes without opens, and pairs that straddle bucket edges
+    rnd = random.Random(5)
+    events = []
+    for _ in range(300):
+        host = rnd.choice(HOSTS)
+        sid = 7 if rnd.random() < 0.6 else rnd.randrange(1, 6)
+        secs = rnd.randrange(0, 2 * 3600)
+        if rnd.random() < 0.55:
+            events.append((host, "/var/log/auth.log", secs, f"systemd-logind[1]: New session {sid} of user root."))
+        else:
+            events.append((host, "/var/log/auth.log", secs, f"systemd-logind[1]: Removed session {sid}."))
+    rows = lines(events)
+    rows += [reread(r, 10_000 + i, 30) for i, r in enumerate(rows[:30])]
+    root = new_root(tmp_path)
+    write_table(spark, root, "journal_lines", rows)
+
+    once = {}
+    for r in sorted(rows, key=lambda r: (r[4], r[0])):
+        once.setdefault((r[1], r[2], r[3]), r)
+    by_key = defaultdict(list)
+    for r in once.values():
+        sid = int(r[5].split("session ")[1].split()[0].rstrip("."))
+        by_key[(r[1], sid)].append((r[4], r[0], "New session" in r[5]))
+    want = {}
+    for seq in by_key.values():
+        seq.sort()
+        for i, (ts, lid, is_open) in enumerate(seq):
+            if is_open:
+                nxt = seq[i + 1] if i + 1 < len(seq) else None
+                want[lid] = nxt[0] if nxt is not None and not nxt[2] else None
+    got = {r["open_line_id"]: r["closed_at"] for r in reports.session_pairing(spark, root, bucket_s=60).collect()}
+    assert got == want
+    assert any(v is None for v in want.values()) and any(v is not None for v in want.values())
