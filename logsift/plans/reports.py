@@ -204,6 +204,42 @@ def audit_record_type_counts(spark: SparkSession, root: str, baseline_hours: int
         (F.lead("__h").over(w) - F.col("__h") - 1).alias("quiet_hours_after"))
 
 
+# Audit record types that create or remove local accounts and groups.
+ACCOUNT_CHANGE_TYPES = ["ADD_USER", "DEL_USER", "ADD_GROUP", "DEL_GROUP"]
+# auid of a process with no login session behind it (-1 as unsigned 32 bits).
+UNSET_AUID = 4294967295
+
+
+def account_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every account or group creation and removal seen in the audit logs.
+
+    One row per record (each line identity once): who acted (``auid``, and
+    ``login_unset`` when no login session was behind it, as for a script or
+    daemon), which account id changed, through which program, and whether
+    it succeeded.  Keys are matched at word starts, so ``uid=`` never feeds
+    ``auid`` or ``id``.  ``event_ts`` is read from the raw epoch form of the
+    header and is null on interpreted exports; ``exe`` is read only when
+    quoted, as the kernel writes it.
+    """
+    raw = strip(F.col("value"))
+
+    def key(name: str, value: str = "([0-9]+)") -> Column:
+        return F.nullif(F.regexp_extract(raw, rf"(?:^|[^A-Za-z0-9_]){name}={value}", 1), F.lit(""))
+
+    sec = F.regexp_extract(raw, r"msg=audit\(([0-9]+)\.([0-9]{3}):", 1).try_cast("bigint")
+    ms = F.regexp_extract(raw, r"msg=audit\(([0-9]+)\.([0-9]{3}):", 2).try_cast("bigint")
+    recs = _once(spark, root, "audit_lines").withColumn("record_type", audit_ops.record_type(raw))
+    recs = recs.filter(F.col("record_type").isin(ACCOUNT_CHANGE_TYPES))
+    auid = key("auid").try_cast("bigint")
+    return recs.select(
+        "line_id", "host", "origin", "record_type",
+        micros_to_timestamp(_epoch_micros(sec, ms)).alias("event_ts"),
+        F.nullif(F.regexp_extract(raw, r"msg=audit\([^)]*:([0-9]+)\)", 1), F.lit("")).try_cast("bigint").alias("serial"),
+        auid.alias("auid"), (auid == F.lit(UNSET_AUID)).alias("login_unset"),
+        key("id").try_cast("bigint").alias("account_id"),
+        key("exe", '"([^"]*)"').alias("exe"), key("res", "([A-Za-z]+)").alias("result"))
+
+
 def compromise_after_bruteforce(spark: SparkSession, root: str, min_failures: int = 3,
                                 window_s: int = 3600) -> DataFrame:
     """Successful logins preceded by ``min_failures`` failures from the same address.

@@ -253,3 +253,33 @@ def test_session_pairing_across_buckets(spark, tmp_path):
     got = {r["open_line_id"]: r["closed_at"] for r in reports.session_pairing(spark, root, bucket_s=60).collect()}
     assert got == want
     assert any(v is None for v in want.values()) and any(v is not None for v in want.values())
+
+
+def test_account_changes(spark, tmp_path):
+    # made-up audit records: an unset auid, a record with no auid at all, an interpreted export,
+    # a line read twice and records of other types
+    events = [
+        ("h1", "/var/log/audit/audit.log", 0,
+         "type=ADD_USER msg=audit(1710378000.123:41): pid=1 uid=0 auid=4294967295 ses=1 "
+         "msg='op=adding user id=1002 exe=\"/usr/sbin/useradd\" res=success'"),
+        ("h1", "/var/log/audit/audit.log", 5,
+         "  type=DEL_GROUP msg=audit(1710378001.000:42): pid=2 uid=0 msg='op=delete-group id=77 res=failed'  "),
+        ("h1", "/var/log/audit/ausearch-recent.txt", 9,
+         "type=ADD_GROUP msg=audit(03/14/2024 01:00:09.500:43) : pid=3 uid=root auid=admin "
+         "msg='op=adding group id=1003 exe=/usr/sbin/groupadd res=success'"),
+        ("h1", "/var/log/audit/audit.log", 12, "type=SYSCALL msg=audit(1710378002.000:44): pid=4 auid=1000 uid=0"),
+        ("h2", "/var/log/audit/audit.log", 20, "type=ADD_USERX msg=audit(1710378003.000:45): auid=1000 id=5"),
+    ]
+    rows = lines(events)
+    rows.append(reread(rows[0], 99, 60))
+    root = new_root(tmp_path)
+    write_table(spark, root, "audit_lines", rows)
+    got = {r["line_id"]: (r["record_type"], r["event_ts"], r["serial"], r["auid"], r["login_unset"],
+                          r["account_id"], r["exe"], r["result"])
+           for r in reports.account_changes(spark, root).collect()}
+    assert got == {
+        1: ("ADD_USER", dt.datetime(2024, 3, 14, 1, 0, 0, 123000), 41, 4294967295, True, 1002,
+            "/usr/sbin/useradd", "success"),
+        2: ("DEL_GROUP", dt.datetime(2024, 3, 14, 1, 0, 1), 42, None, None, 77, None, "failed"),
+        3: ("ADD_GROUP", None, 43, None, None, 1003, None, "success"),
+    }
