@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.llm import language, licenses, quality, secrets
-from logsift.llm.tables import expand, read
+from logsift.llm import language, licenses, mixing, packing, quality, secrets, warc
+from logsift.llm.tables import expand, read, stored
+from logsift.session import work_dir
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -47,3 +48,32 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     documents = read(spark, root, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
     known = language.learn(documents.where(~F.col("held_out")))
     return expand(documents.select("doc_id", "held_out", "text"), language.language(F.col("text"), known)).drop("text")
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of each tokenized document lies in the packed training sequences."""
+    pieces = packing.tokenize(read(spark, root, "documents").select("doc_id", "text"))
+    digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack(stored(digests, "packing-pieces"))
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents to keep so that sources, languages and lengths are in balance."""
+    rows = mixing.sample(read(spark, root, "documents"))
+    return rows.select("doc_id", *mixing.DIMENSIONS, "tokens", "chance", "kept")
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """What the archives written from all pages hold for each page when read back."""
+    folder = work_dir(spark, "warc") + "/archives"
+    warc.write_warc(read(spark, root, "pages"), folder)
+
+    def page(column: str) -> Column:
+        return F.regexp_extract(column, r"^<urn:page:(-?\d+)>$", 1).cast("long")
+
+    held = warc.read_warc(spark, folder)
+    digest = F.when(F.col("type") == "response", F.sha2("payload", 256)).otherwise(F.substring_index("payload_digest", ":", -1))
+    return held.select(
+        page("record_id").alias("page_id"), "payload_bytes", digest.alias("payload_digest"),
+        F.col("type").alias("record_type"), page("refers_to").alias("refers_to"),
+    )
