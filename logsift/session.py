@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC times, AQE re-planning, and last-wins
 # duplicate JSON keys (as most JSON readers behave).
@@ -66,6 +66,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a result under ``work_dir`` and read it back.
+
+    Later steps then start from files that outlive any executor, and Spark knows
+    their size when it chooses a join.
+    """
+    path = work_dir(df.sparkSession, name) + "/data"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 
