@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.llm import language, licenses, mixing, packing, quality, secrets, warc
-from logsift.llm.tables import expand, read, stored
-from logsift.session import work_dir
+from logsift.llm import language, licenses, mixing, near_duplicates, packing, quality, secrets, warc
+from logsift.llm.tables import expand, read
+from logsift.session import stored, work_dir
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -77,3 +77,8 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
         page("record_id").alias("page_id"), "payload_bytes", digest.alias("payload_digest"),
         F.col("type").alias("record_type"), page("refers_to").alias("refers_to"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near-identical texts each document belongs to, and which one to keep."""
+    return near_duplicates.near_duplicates(read(spark, root, "documents"))

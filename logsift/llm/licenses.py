@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.llm import words as W
-from logsift.llm.tables import arrow_column, expand, stored
+from logsift.llm.tables import arrow_column, expand
+from logsift.session import stored
 
 GRAM = 3
 DRIFT = 2  # words by which neighbouring diagonals may differ

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsift.llm import words as W
-from logsift.llm.tables import arrow_column, expand, stored
+from logsift.llm.tables import arrow_column, expand
+from logsift.session import stored
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_marks")
 FEATURES = ("word_length", "symbols", "upper", "marks")

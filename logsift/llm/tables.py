@@ -1,4 +1,4 @@
-"""Small helpers for columns computed in Python and for results kept between steps."""
+"""Small helpers to read tables and to compute columns in Python."""
 
 from __future__ import annotations
 
@@ -8,24 +8,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.session import work_dir
-
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a result to the shared work folder and read it back.
-
-    Later steps then start from files that outlive any executor, and Spark knows
-    their size when it chooses a join.
-    """
-    path = work_dir(df.sparkSession, name) + "/data"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def arrow_column(function: Callable[[pa.Array], pa.Array], kind: str, *columns: Column) -> Column:
     """A column from a function of whole Arrow arrays.
 
