@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.llm import language, licenses, mixing, near_duplicates, packing, quality, secrets, warc
+from logsift.llm import language, licenses, mixing, near_duplicates, near_vectors, packing, quality, secrets, warc
 from logsift.llm.tables import expand, read
 from logsift.session import stored, work_dir
 
@@ -82,3 +82,8 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The class of near-identical texts each document belongs to, and which one to keep."""
     return near_duplicates.near_duplicates(read(spark, root, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """How many vectors point almost the same way as each vector, and which one to keep."""
+    return near_vectors.near_vectors(read(spark, root, "embeddings"))
