@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.llm import language, licenses, mixing, near_duplicates, near_vectors, packing, quality, secrets, warc
+from logsift.llm import language, licenses, mixing, near_duplicates, near_vectors, packing, quality, repeats, secrets, warc
 from logsift.llm.tables import expand, read
 from logsift.session import stored, work_dir
 
@@ -87,3 +87,12 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """How many vectors point almost the same way as each vector, and which one to keep."""
     return near_vectors.near_vectors(read(spark, root, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document once every passage of 400 bytes that occurs again is removed."""
+    rest = repeats.remove_repeats(read(spark, root, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    return rest.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
