@@ -17,9 +17,9 @@ def connected_components(links: DataFrame, a: str, b: str, max_rounds: int = 60)
     are ignored.
     """
     ends = F.col(a), F.col(b)
-    current = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where(F.col(a).isNotNull() & F.col(b).isNotNull())
-    loops = current.where("high = low").select("low")
-    current = stored(current.where("high != low").distinct(), "components")
+    whole = links.where(F.col(a).isNotNull() & F.col(b).isNotNull())
+    given = stored(whole.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).distinct(), "components")
+    loops, current = given.where("high = low").select("low"), given.where("high != low")
     before = None
     for _ in range(max_rounds):
         state = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
