@@ -60,7 +60,7 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
     """Which documents to keep so that sources, languages and lengths are in balance."""
     rows = mixing.sample(read(spark, root, "documents"))
-    return rows.select("doc_id", *mixing.DIMENSIONS, "tokens", "chance", "kept")
+    return rows.select("doc_id", "source", "lang", "mixing.*")
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
