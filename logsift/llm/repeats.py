@@ -200,7 +200,8 @@ def repeated_spans(rows: DataFrame, batches: int = 3) -> DataFrame:
     for n in range(batches):
         hits = stored(arrays.add(found.where(F.pmod(F.xxhash64("row"), F.lit(batches)) == n)), "suffix-hits")
         shared = hits if shared is None else shared.union(hits)
-    members = stored(found.join(shared.distinct(), "suffix"), "suffix-members")
+    # Stored first, so that Spark can split the join where one suffix is very common.
+    members = stored(found.join(stored(shared.distinct(), "suffix-shared"), "suffix"), "suffix-members")
 
     first = F.min(F.struct("row", "start", "strings")).alias("first")
     bodies = stored(members.groupBy("suffix", "body").agg(F.count(F.lit(1)).alias("places"), first), "suffix-bodies")
