@@ -9,6 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+ROWS = 1000  # values a function gets at once, which bounds its Python objects
+
+
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")
 
@@ -22,7 +25,7 @@ def arrow_column(function: Callable[[pa.Array], pa.Array], kind: str, *columns:
 
     def batches(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in parts:
-            yield function(part)
+            yield pa.concat_arrays([function(part.slice(at, ROWS)) for at in range(0, max(len(part), 1), ROWS)])
 
     return F.arrow_udf(batches, kind).asNondeterministic()(*columns)
 
