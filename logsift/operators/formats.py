@@ -271,12 +271,16 @@ def json_object(text: Column) -> Column:
     """``text`` parsed as a JSON object (a VARIANT), or null.
 
     Null for invalid JSON, for JSON that is not an object, and for text
-    with trailing content after the object.
+    with trailing content after the object.  The parser stops at the end of
+    the first value, so the text is parsed as the first of two elements of
+    an array: only when nothing else follows it is the second its hash.
     """
-    v = F.call_function("try_parse_json", text)
+    mark = F.xxhash64(text)
+    pair = F.call_function("try_parse_json", F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    v = F.call_function("try_variant_get", pair, F.lit("$[0]"), F.lit("variant"))
     is_obj = F.startswith(F.call_function("schema_of_variant", v), F.lit("OBJECT"))
-    closed = F.rtrim(text).endswith("}")
-    return F.when(is_obj & closed, v)
+    whole = F.call_function("try_variant_get", pair, F.lit("$[1]"), F.lit("bigint")) == mark
+    return F.when(is_obj & whole, v)
 
 
 def variant_type(v: Column, path: str) -> Column:

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsift.operators.formats import json_object
+from logsift.operators.formats import json_object, variant_text, variant_type
 
 # Tags, in topic order, per measurement; a null tag drops its level.
 TOPIC_TAGS: Mapping[str, Sequence[str]] = {
@@ -50,9 +50,9 @@ def route_by_tags(df: DataFrame, tags: Mapping[str, Sequence[str]] = TOPIC_TAGS)
 
 
 def document_measurement(document: Column) -> Column:
-    """Top-level ``measurement`` of a JSON object, as text; null otherwise."""
+    """The top-level string ``measurement`` of a JSON object; null otherwise."""
     v = json_object(document)
-    return F.call_function("try_variant_get", v, F.lit("$.measurement"), F.lit("string"))
+    return F.when(variant_type(v, "$.measurement") == "STRING", variant_text(v, "$.measurement"))
 
 
 def route_measurement(measurement: Column, routes: Mapping[str, str] = ROUTES) -> Column:

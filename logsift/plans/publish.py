@@ -14,7 +14,7 @@ from logsift.operators.envelope import drop_unpublishable
 from logsift.operators.normalize import to_event_table
 from logsift.plans import base
 from logsift.plans.projections import envelope_events
-from logsift.session import work_dir
+from logsift.session import stored, work_dir
 from logsift.sinks import tables as sinks
 from logsift.sources.tables import read_table
 
@@ -52,7 +52,7 @@ def encode_line_protocol_verbatim(spark: SparkSession, root: str) -> DataFrame:
 
 def line_protocol_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Export every raw log line (lenient profile) as line-protocol text files."""
-    lines = encode_line_protocol(spark, root)
+    lines = stored(encode_line_protocol(spark, root), "line_protocol")
     sinks.write_text(lines, _out(spark, out, "line_protocol_export"))
     return lines
 
@@ -85,11 +85,15 @@ def subscribe_topics(spark: SparkSession, root: str, topic_filters=("host/#",))
 
 # ------------------------------------------------------------------ publish
 
+def _routed_documents(events: DataFrame) -> DataFrame:
+    """Events with their ``document`` and the ``topic`` of its measurement."""
+    topic = routing.route_measurement(F.col("measurement"), routing.ROUTES)
+    return formats.encode_documents(events).withColumn("topic", topic)
+
+
 def _publish_documents(spark, records: DataFrame, key: str, out: str | None, name: str) -> DataFrame:
-    docs = formats.encode_documents(to_event_table(records, [key]))
-    routed = routing.route_by_measurement(docs.select(key, "document"), routing.ROUTES)
+    msgs = _routed_documents(to_event_table(records, [key])).select(key, "topic", "document")
     path = _out(spark, out, name)
-    msgs = routed.select(key, "topic", "document")
     sinks.publish(msgs, path)
     return sinks.read_published(spark, path, msgs).select(key, "topic", "document")
 
@@ -128,10 +132,7 @@ def publish_messages(spark: SparkSession, root: str, out: str | None = None) ->
 
 def envelope_generic_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every envelope (unknown sources as generic records) as a routed JSON document."""
-    events = envelope_events(spark, root, unknown="generic")
-    docs = formats.encode_documents(events)
-    return routing.route_by_measurement(docs.select("env_id", "document"), routing.ROUTES).select(
-        "env_id", "topic", "document")
+    return _routed_documents(envelope_events(spark, root, unknown="generic")).select("env_id", "topic", "document")
 
 
 # ------------------------------------------------------------------ stores
@@ -146,7 +147,7 @@ def event_table_build(spark: SparkSession, root: str, out: str | None = None) ->
     """Normalize all three logs into one event table stored by measurement and date."""
     path = _out(spark, out, "event_table")
     events = base.event_table(spark, root)
-    sinks.write_events(events, path)
+    sinks.rebuild_events(events, path)
     return sinks.read_events(spark, path, events).select(*EVENT_TABLE_COLUMNS)
 
 
@@ -154,6 +155,6 @@ def write_events(spark: SparkSession, root: str, out: str | None = None) -> Data
     """Persist typed events partitioned by measurement and UTC date; read back."""
     path = _out(spark, out, "events")
     events = base.event_table(spark, root)
-    sinks.write_events(events, path)
+    sinks.rebuild_events(events, path)
     return sinks.read_events(spark, path, events).select(
         "line_id", "measurement", "event_date", "ingest_ts", "event_type", "severity")

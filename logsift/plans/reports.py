@@ -36,6 +36,15 @@ def _once(spark, root, table):
     return base.line_once(read_table(spark, root, table))
 
 
+def _journal_once(spark, root, keep: Column):
+    """Journal records that pass ``keep``, each line identity once.
+
+    Copies of a line have equal text, so rows are filtered before the shuffle
+    that removes copies.
+    """
+    return base.line_once(base.journal_records(read_table(spark, root, "journal_lines")).filter(keep))
+
+
 # ------------------------------------------------------------------ counts
 
 def dangerous_download_urls(spark: SparkSession, root: str) -> DataFrame:
@@ -82,8 +91,8 @@ def top_commands_per_host(spark: SparkSession, root: str, k: int = 5) -> DataFra
 
 def top_attacker_ips(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The ``k`` source addresses with the most failed SSH logins."""
-    j = base.journal_records(_once(spark, root, "journal_lines"))
-    fails = j.filter(F.col("event_type").isin("ssh_failed_login", "ssh_invalid_user") & F.col("src_ip").isNotNull())
+    fails = _journal_once(
+        spark, root, F.col("event_type").isin("ssh_failed_login", "ssh_invalid_user") & F.col("src_ip").isNotNull())
     per_ip = fails.groupBy("src_ip").agg(
         F.count(F.lit(1)).alias("failures"), F.countDistinct("host").alias("hosts"),
         F.min("ingest_ts").alias("first_seen"), F.max("ingest_ts").alias("last_seen"))
@@ -110,33 +119,18 @@ def ingest_lag_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000)
         "host", "n", F.col("__q")[0].alias("p50"), F.col("__q")[1].alias("p95"), F.col("__q")[2].alias("p99"))
 
 
-# Exact per-host lags, in DuckDB SQL over the audit_lines view: the approximate
-# percentiles above must fall within 1% of the row count, in rank, of these.
-INGEST_LAG_EXACT_SQL = r"""
-select host, count(*) as n,
-  quantile_disc(lag_s, 0.5) as p50, quantile_disc(lag_s, 0.95) as p95, quantile_disc(lag_s, 0.99) as p99
-from (
-  select host, (epoch_us(landed_at) - (cast(regexp_extract(value, 'msg=audit\(([0-9]+)\.([0-9]{3}):', 1) as bigint) * 1000000
-      + cast(regexp_extract(value, 'msg=audit\(([0-9]+)\.([0-9]{3}):', 2) as bigint) * 1000)) / 1e6 as lag_s
-  from audit_lines
-  where regexp_matches(value, 'msg=audit\(([0-9]+)\.([0-9]{3}):')
-)
-group by host
-"""
-
-
-def distinct_attackers_hourly_approx(spark: SparkSession, root: str, exact_below: int | None = None,
+def distinct_attackers_hourly_approx(spark: SparkSession, root: str, exact: bool = True,
                                      rsd: float = 0.01) -> DataFrame:
     """Distinct source addresses per host and UTC hour.
 
     Counted by a two-stage distinct aggregation: (host, hour, address)
     triples are combined map-side, then counted.  The result is exact, which
-    meets any error bound; pass ``exact_below=0`` to use a fixed-size
+    meets any error bound; pass ``exact=False`` to use a fixed-size
     HyperLogLog sketch (``approx_count_distinct`` with ``rsd``) instead.
     """
     j = base.journal_events(spark, root).filter(F.col("src_ip").isNotNull())
     j = j.withColumn("hour", F.date_trunc("hour", F.col("ingest_ts")))
-    if exact_below == 0:
+    if not exact:
         return j.groupBy("host", "hour").agg(F.approx_count_distinct("src_ip", rsd).alias("approx_sources"))
     triples = j.select("host", "hour", "src_ip").distinct()
     return triples.groupBy("host", "hour").agg(F.count(F.lit(1)).alias("approx_sources"))
@@ -185,8 +179,8 @@ def audit_record_type_counts(spark: SparkSession, root: str, baseline_hours: int
     hourly count over the preceding ``baseline_hours`` hours, silent hours
     counting as zero; ``ratio`` is ``n / baseline`` (null when the baseline
     is zero); ``quiet_hours_after`` is the number of whole hours without a
-    record of that type before the next hour that has one (null after the
-    last).  Counts are combined map-side before the shuffle, so the windows
+    record of that type before the next hour that has one, or up to the
+    latest hour of any host, so a host that never returns stands out.  Counts are combined map-side before the shuffle, so the windows
     see at most one row per key and hour, however busy a host is.
     """
     rt = audit_ops.record_type(strip(F.col("value")))
@@ -198,10 +192,11 @@ def audit_record_type_counts(spark: SparkSession, root: str, baseline_hours: int
     w = Window.partitionBy("host", "record_type").orderBy("__h")
     trailing = F.coalesce(F.sum("n").over(w.rangeBetween(-baseline_hours, -1)), F.lit(0))
     baseline = (trailing / F.lit(float(baseline_hours))).alias("baseline")
+    end = counts.agg(F.max("__h") + 1).scalar()
     return counts.select(
         "host", "record_type", "hour", "n", baseline,
         F.when(baseline > 0, F.col("n") / baseline).alias("ratio"),
-        (F.lead("__h").over(w) - F.col("__h") - 1).alias("quiet_hours_after"))
+        (F.coalesce(F.lead("__h").over(w), end) - F.col("__h") - 1).alias("quiet_hours_after"))
 
 
 # Audit record types that create or remove local accounts and groups.
@@ -228,8 +223,8 @@ def account_changes(spark: SparkSession, root: str) -> DataFrame:
 
     sec = F.regexp_extract(raw, r"msg=audit\(([0-9]+)\.([0-9]{3}):", 1).try_cast("bigint")
     ms = F.regexp_extract(raw, r"msg=audit\(([0-9]+)\.([0-9]{3}):", 2).try_cast("bigint")
-    recs = _once(spark, root, "audit_lines").withColumn("record_type", audit_ops.record_type(raw))
-    recs = recs.filter(F.col("record_type").isin(ACCOUNT_CHANGE_TYPES))
+    recs = read_table(spark, root, "audit_lines").withColumn("record_type", audit_ops.record_type(raw))
+    recs = base.line_once(recs.filter(F.col("record_type").isin(ACCOUNT_CHANGE_TYPES)))
     auid = key("auid").try_cast("bigint")
     return recs.select(
         "line_id", "host", "origin", "record_type",
@@ -249,7 +244,7 @@ def compromise_after_bruteforce(spark: SparkSession, root: str, min_failures: in
     range window inside (host, address, bucket) sees every failure that can
     precede a login in that bucket -- no login-by-failure pairs are formed.
     """
-    j = base.journal_records(_once(spark, root, "journal_lines")).filter(
+    j = _journal_once(spark, root,
         F.col("src_ip").isNotNull() & F.col("event_type").isin("ssh_login", "ssh_failed_login"))
     j = j.select("line_id", "host", "src_ip", "user", "event_type", F.col("ingest_ts").alias("ts"))
     bucket = F.floor(_micros("ts") / (window_s * MICROS))
@@ -274,7 +269,7 @@ def session_pairing(spark: SparkSession, root: str, bucket_s: int = 3600) -> Dat
     buckets with the first event of the following bucket carried over, so a
     host that reuses one session id heavily is not sorted in a single task.
     """
-    j = base.journal_records(_once(spark, root, "journal_lines")).filter(
+    j = _journal_once(spark, root,
         F.col("session_id").isNotNull() & F.col("event_type").isin("session_open", "session_close"))
     j = j.select("host", "session_id", "ingest_ts", "line_id", "user", "event_type")
     j = next_row(j, ["host", "session_id"], ["ingest_ts", "line_id"], ["event_type"],
@@ -289,27 +284,20 @@ def session_pairing(spark: SparkSession, root: str, bucket_s: int = 3600) -> Dat
 
 # ------------------------------------------------------------------ joins
 
-REPUTATION_BROADCAST_ROWS = 2_000_000
-
-
-def reputation_enrich(spark: SparkSession, root: str, broadcast_rows: int = REPUTATION_BROADCAST_ROWS) -> DataFrame:
+def reputation_enrich(spark: SparkSession, root: str) -> DataFrame:
     """Journal events naming an address, enriched with the lists active then.
 
     The reputation table is folded into one row per address (an array of
     its listings) and joined on the address; a listing applies when
-    ``listed_at <= time < expires_at``.  The folded table is broadcast only
-    when its row count is at most ``broadcast_rows``, else it is joined by
-    shuffle -- either way each event meets one row, so hot addresses never
-    multiply rows.
+    ``listed_at <= time < expires_at``.  Each event meets one row, so hot
+    addresses never multiply rows.
     """
     ev = base.journal_events(spark, root).filter(F.col("src_ip").isNotNull()).select(
         "line_id", "src_ip", "event_type", "ingest_ts")
     rep = read_table(spark, root, "ip_reputation").withColumn("ip", F.btrim("ip"))
     folded = rep.groupBy("ip").agg(F.collect_list(F.struct("list_name", "category", "score", "listed_at",
                                                            "expires_at")).alias("__lists"))
-    n = folded.count()
-    right = F.broadcast(folded) if n <= broadcast_rows else folded
-    joined = ev.join(right, ev["src_ip"] == right["ip"], "left")
+    joined = ev.join(folded, ev["src_ip"] == folded["ip"], "left")
     active = F.filter(F.coalesce(F.col("__lists"), F.array()),
                       lambda x: (x["listed_at"] <= F.col("ingest_ts")) &
                                 (x["expires_at"].isNull() | (F.col("ingest_ts") < x["expires_at"])))

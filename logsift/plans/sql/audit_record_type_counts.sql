@@ -12,7 +12,7 @@ with once as (
   select *,
     coalesce(sum(n) over (partition by host, record_type order by h
                           range between 24 preceding and 1 preceding), 0) / 24.0 as baseline,
-    lead(h) over (partition by host, record_type order by h) - h - 1 as quiet_hours_after
+    coalesce(lead(h) over (partition by host, record_type order by h), max(h) over () + 1) - h - 1 as quiet_hours_after
   from c
 )
 select host, record_type, hour, n, baseline,

@@ -22,10 +22,8 @@ SESSION_CONF = {
 def configure(spark: SparkSession) -> SparkSession:
     """Apply ``SESSION_CONF`` to an existing session (runtime settings only)."""
     for k, v in SESSION_CONF.items():
-        try:
+        if spark.conf.get(k, None) != v:
             spark.conf.set(k, v)
-        except Exception:
-            pass
     return spark
 
 

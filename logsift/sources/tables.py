@@ -6,25 +6,26 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logsift.session import configure
+
+# Files are never too old to be read, however far behind the newest they are.
+MAX_FILE_AGE = "36500d"
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table ``name`` under ``root`` (a file or a folder of parquet files).
 
-    A table stored as fewer splits than half the cluster's cores (a small
-    file with one row group) is spread round-robin over the cores, since
-    the per-line regex work would otherwise run in a single task.  Large
-    tables arrive in many splits and are never reshuffled here.
+    Spark cannot split a file that is a single row group.  Where tables are
+    stored so, set ``spark.logsift.readPartitions`` to deal their rows out to
+    that many tasks; unset, nothing is reshuffled.
     """
-    df = spark.read.parquet(table_path(root, name))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < max(2, cores // 2):
-            df = df.repartition(cores)
-    return df
+    df = configure(spark).read.parquet(table_path(root, name))
+    parts = spark.conf.get("spark.logsift.readPartitions", None)
+    return df.repartition(int(parts)) if parts else df
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -35,10 +36,10 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     or a pattern.
     """
     path = table_path(root, name)
-    schema = spark.read.parquet(path).schema
+    schema = configure(spark).read.parquet(path).schema
     if not os.path.isdir(path) and "://" not in path:
         path = path[:-1] + "[" + path[-1] + "]"
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)

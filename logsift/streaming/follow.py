@@ -3,45 +3,36 @@
 Collectors drop complete files into the folder; each new file's lines are
 emitted once, and the checkpoint resumes after a restart.  With
 ``start='latest'`` the files already present when the job first starts are
-skipped: their newest modification time is saved beside the checkpoint on
-the first start and reused on every restart.  Listing and the saved cutoff
-go through Spark, so any file system Spark can reach works.
+skipped: their names are saved beside the checkpoint on the first start and
+reused on every restart.  Names, not modification times, decide, because
+``mv`` and ``rsync -t`` land files that look old.
 """
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-
-def _cutoff_path(checkpoint: str) -> str:
-    return checkpoint.rstrip("/") + "_start_cutoff"
+from logsift.sources.tables import MAX_FILE_AGE
 
 
-def newest_file_millis(spark: SparkSession, folder: str) -> int | None:
-    """Newest modification time (ms) among files under ``folder``; file contents are not read."""
+def files_at_start(spark: SparkSession, folder: str, checkpoint: str) -> DataFrame:
+    """``(present)``: the files in ``folder`` when the job first started."""
+    path = checkpoint.rstrip("/") + "_files_at_start"
+    saved = spark.read.schema("present string")
     try:
-        listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+        return saved.parquet(path)
     except AnalysisException:
-        return None
-    row = listing.select(F.max(F.unix_millis("modificationTime")).alias("m")).first()
-    return None if row is None else row["m"]
-
-
-def start_cutoff(spark: SparkSession, folder: str, checkpoint: str) -> int:
-    """Milliseconds: files modified at or before this were present at the first start."""
-    path = _cutoff_path(checkpoint)
-    try:
-        return int(spark.read.schema("cutoff_ms long").json(path).first()["cutoff_ms"])
-    except (AnalysisException, TypeError):
         pass
-    newest = newest_file_millis(spark, folder)
-    cutoff = newest if newest is not None else int(time.time() * 1000) - 1
-    spark.createDataFrame([(cutoff,)], "cutoff_ms long").coalesce(1).write.mode("overwrite").json(path)
-    return cutoff
+    # Only names are listed; the binary source reads no content that is not selected.
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    try:
+        present = listing.load(folder).select(F.col("_metadata.file_path").alias("present"))
+    except AnalysisException:  # nothing there yet
+        present = spark.createDataFrame([], "present string")
+    present.write.parquet(path)
+    return saved.parquet(path)
 
 
 def follow_logs(spark: SparkSession, folder: str, source: str, checkpoint: str, start: str = "latest",
@@ -51,13 +42,11 @@ def follow_logs(spark: SparkSession, folder: str, source: str, checkpoint: str,
     Lines are cut on LF only.  ``start='earliest'`` also emits the files
     already present.
     """
-    reader = spark.readStream.option("lineSep", "\n")
+    reader = spark.readStream.option("lineSep", "\n").option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.text(folder)
+    df = reader.text(folder).withColumn("file", F.col("_metadata.file_path"))
     if start == "latest":
-        cutoff = start_cutoff(spark, folder, checkpoint)
-        mtime_ms = F.unix_millis(F.col("_metadata.file_modification_time"))
-        df = df.filter(mtime_ms > F.lit(cutoff))
-    return df.select(F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?", "").alias("origin_path"),
-                     F.lit(source).alias("source"), "value")
+        present = files_at_start(spark, folder, checkpoint)
+        df = df.join(present, df["file"] == present["present"], "left_anti")
+    return df.select(F.regexp_replace("file", r"^file:(//)?", "").alias("origin_path"), F.lit(source).alias("source"), "value")

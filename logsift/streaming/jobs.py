@@ -24,7 +24,7 @@ from logsift.plans import base
 from logsift.plans.reports import assemble_audit_events, AUDIT_EVENT_PATTERN
 from logsift.session import work_dir
 from logsift.sinks.changelog import Changelog
-from logsift.sinks.tables import first_level
+from logsift.sinks.tables import first_level, read_back
 from logsift.sources.tables import stream_table
 
 IDENTITY = ["host", "origin", "byte_offset"]
@@ -65,7 +65,7 @@ def shell_stream_publish(spark: SparkSession, root: str, out: str | None = None,
     path = out or work_dir(spark, "shell_stream_publish")
     msgs = shell_messages(stream_table(spark, root, "shell_lines"))
     _finish(run_to_files(msgs, f"{path}/messages", f"{path}/checkpoint", trigger=trigger))
-    return spark.read.parquet(f"{path}/messages").select("line_id", "topic", "payload")
+    return read_back(spark, f"{path}/messages", msgs.schema).select("line_id", "topic", "payload")
 
 
 def envelope_messages(envelopes: DataFrame) -> DataFrame:
@@ -80,9 +80,9 @@ def envelope_stream_run(spark: SparkSession, root: str, out: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Continuous job over the envelope stream: normalize, route, encode, publish."""
     path = out or work_dir(spark, "envelope_stream_run")
-    src = stream_table(spark, root, "envelopes", max_files_per_trigger)
-    _finish(run_to_files(envelope_messages(src), f"{path}/messages", f"{path}/checkpoint", trigger=trigger))
-    return spark.read.parquet(f"{path}/messages").select("env_id", "topic", "payload")
+    msgs = envelope_messages(stream_table(spark, root, "envelopes", max_files_per_trigger))
+    _finish(run_to_files(msgs, f"{path}/messages", f"{path}/checkpoint", trigger=trigger))
+    return read_back(spark, f"{path}/messages", msgs.schema).select("env_id", "topic", "payload")
 
 
 # ------------------------------------------------------------- stateful jobs
@@ -96,8 +96,8 @@ def dashboard_counts(events: DataFrame) -> DataFrame:
 
 def dashboard_event_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     path = out or work_dir(spark, "dashboard_event_counts")
-    log = Changelog(f"{path}/counts", ["window_start", "measurement", "event_type", "severity"])
     counts = dashboard_counts(base.event_table(spark, root, stream=True))
+    log = Changelog(f"{path}/counts", ["window_start", "measurement", "event_type", "severity"], counts)
     _finish(run_to_changelog(counts, log, f"{path}/checkpoint"))
     return log.read(spark)
 
@@ -114,8 +114,8 @@ def login_bursts(journal_records: DataFrame) -> DataFrame:
 def failed_login_bursts(spark: SparkSession, root: str, out: str | None = None, min_attempts: int = 5) -> DataFrame:
     """Addresses with at least ``min_attempts`` failed logins on a host in 10 minutes."""
     path = out or work_dir(spark, "failed_login_bursts")
-    log = Changelog(f"{path}/windows", ["host", "src_ip", "window_start"])
     bursts = login_bursts(base.journal_events(spark, root, stream=True))
+    log = Changelog(f"{path}/windows", ["host", "src_ip", "window_start"], bursts)
     _finish(run_to_changelog(bursts, log, f"{path}/checkpoint"))
     return log.read(spark).filter(F.col("attempts") >= min_attempts)
 
@@ -132,9 +132,9 @@ def address_sightings(journal_records: DataFrame) -> DataFrame:
 def attacker_first_seen(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Per-address first and last sighting, event, failure and host counts, upserted from the stream."""
     path = out or work_dir(spark, "attacker_first_seen")
-    log = Changelog(f"{path}/sightings", ["src_ip", "host"])
-    _finish(run_to_changelog(address_sightings(base.journal_events(spark, root, stream=True)), log,
-                             f"{path}/checkpoint"))
+    sightings = address_sightings(base.journal_events(spark, root, stream=True))
+    log = Changelog(f"{path}/sightings", ["src_ip", "host"], sightings)
+    _finish(run_to_changelog(sightings, log, f"{path}/checkpoint"))
     per_host = log.read(spark)
     return per_host.groupBy("src_ip").agg(
         F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
@@ -146,9 +146,9 @@ def audit_event_stream_assembly(spark: SparkSession, root: str, out: str | None
     """Multi-line audit events reassembled as their records arrive."""
     path = out or work_dir(spark, "audit_event_stream_assembly")
     keys = ["host", "origin", "serial", "event_ts"]
-    log = Changelog(f"{path}/events", keys)
     records = base.audit_events(spark, root, stream=True)
     records = records.filter(F.col("raw").rlike(AUDIT_EVENT_PATTERN)).dropDuplicates(IDENTITY)
     events = assemble_audit_events(records).select(*keys, "n_records", "record_types", "exe", "args")
+    log = Changelog(f"{path}/events", keys, events)
     _finish(run_to_changelog(events, log, f"{path}/checkpoint"))
     return log.read(spark).select(*keys, "n_records", "record_types", "exe", "args")

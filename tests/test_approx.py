@@ -20,13 +20,12 @@ def test_ingest_lag_percentiles_within_rank_error(spark, data_root, tables):
              from audit_lines where regexp_matches(value, 'msg=audit\\(([0-9]+)\\.([0-9]{3}):')"""
     for host, lag in con.execute(sql).fetchall():
         lags[host].append(lag)
-    exact = {r[0]: r for r in con.execute(reports.INGEST_LAG_EXACT_SQL).fetchall()}
     got = {r["host"]: r for r in reports.ingest_lag_quantiles(spark, root).collect()}
-    assert set(got) == set(exact)
+    assert set(got) == set(lags)
     for host, r in got.items():
         vals = sorted(lags[host])
         n = len(vals)
-        assert r["n"] == n == exact[host][1]
+        assert r["n"] == n
         for q, col in [(0.5, "p50"), (0.95, "p95"), (0.99, "p99")]:
             v = r[col]
             lo, hi = bisect.bisect_left(vals, v - 1e-6), bisect.bisect_right(vals, v + 1e-6)

@@ -204,10 +204,11 @@ def test_audit_record_type_counts(spark, tmp_path):
             rtype = r[5].split()[0][5:]
             counts[(r[1], rtype, r[4].replace(minute=0, second=0, microsecond=0))] += 1
     want = {}
+    end = max(h for _, _, h in counts) + dt.timedelta(hours=1)
     for (host, rtype, hour), n in counts.items():
         prev = sum(counts.get((host, rtype, hour - dt.timedelta(hours=k)), 0) for k in range(1, 25))
         later = sorted(h for (h2, t2, h) in counts if (h2, t2) == (host, rtype) and h > hour)
-        quiet = None if not later else int((later[0] - hour).total_seconds() // 3600) - 1
+        quiet = int(((later or [end])[0] - hour).total_seconds() // 3600) - 1
         base = prev / 24.0
         want[(host, rtype, hour)] = (n, round(base, 9), None if base == 0 else round(n / base, 9), quiet)
     got = {(r["host"], r["record_type"], r["hour"]): (r["n"], round(r["baseline"], 9),
