@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logsift.functions.text import WS, strip
+from logsift.functions.text import WS, first_match, strip
 from logsift.functions.times import micros_to_timestamp
 from logsift.functions.windows import carry_forward_max, next_row, previous_value, top_k
 from logsift.operators import audit as audit_ops
+from logsift.operators import journal as journal_ops
 from logsift.operators import routing
 from logsift.plans import base
 from logsift.sources.tables import read_table
@@ -310,6 +311,42 @@ def reputation_enrich(spark: SparkSession, root: str) -> DataFrame:
                                                lambda c: c.isNotNull()))).alias("categories"))
 
 
+def _ipv4(text: Column) -> Column:
+    """A dotted quad as a number; null if it is none."""
+    octets = F.transform(F.split(text, r"\."), lambda o: o.try_cast("bigint"))
+    valid = text.rlike(r"^[0-9]{1,3}(\.[0-9]{1,3}){3}\z") & F.forall(octets, lambda o: o <= 255)
+    return F.when(valid, F.aggregate(octets, F.lit(0).cast("bigint"), lambda total, o: total * 256 + o))
+
+
+def attack_origin_networks(spark: SparkSession, root: str) -> DataFrame:
+    """Failed SSH logins per most specific known network, with its owner and country.
+
+    Every address counts for one network: the longest prefix that holds it.  Lines are
+    counted per address and host first; then each address looks up its 33 possible
+    prefixes by equality, so no address is compared with every network.  Addresses in no
+    network share one row of nulls.
+    """
+    message = F.col("message")
+    kind = journal_ops.journal_kind(F.lower(message))
+    lines = base.journal_envelopes(read_table(spark, root, "journal_lines"))
+    lines = lines.withColumn("src_ip", first_match(message, journal_ops.SRC_IP_LENIENT))
+    fails = base.line_once(lines.filter(kind.isin("ssh_failed_login", "ssh_invalid_user") & F.col("src_ip").isNotNull()))
+    counts = fails.groupBy("src_ip", "host").agg(F.count(F.lit(1)).alias("n"))
+
+    text = strip(F.col("network"))
+    networks = read_table(spark, root, "ip_networks").select(
+        "network", "owner", "country", _ipv4(F.substring_index(text, "/", 1)).alias("__ip"),
+        F.regexp_extract(text, r"^[0-9.]+/([0-9]{1,2})\z", 1).try_cast("int").alias("length"))
+    size = F.pow(F.lit(2.0), 32 - F.col("length")).cast("bigint")
+    networks = networks.filter(F.col("__ip").isNotNull() & F.col("length").between(0, 32)).withColumn("prefix", F.floor(F.col("__ip") / size))
+    addresses = counts.select("src_ip").distinct().withColumn("__ip", _ipv4(F.col("src_ip"))).filter("__ip is not null")
+    prefixes = addresses.withColumn("length", F.explode(F.sequence(F.lit(0), F.lit(32)))).select("src_ip", "length", F.floor(F.col("__ip") / size).alias("prefix"))
+    closest = F.min(F.struct((-F.col("length")).alias("__l"), "network", "owner", "country"))
+    owners = prefixes.join(networks.drop("__ip"), ["length", "prefix"]).groupBy("src_ip").agg(closest.alias("__n"))
+    return counts.join(owners, "src_ip", "left").groupBy("__n.network", "__n.owner", "__n.country").agg(
+        F.sum("n").alias("failures"), F.countDistinct("src_ip").alias("addresses"), F.countDistinct("host").alias("hosts"))
+
+
 AUDIT_EVENT_PATTERN = r"msg=audit\((\d+)\.(\d{3}):(\d+)\)"
 
 

@@ -14,9 +14,14 @@ Each ``(spark, root)`` job processes everything available, then stops
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from logsift.functions.text import strip
 from logsift.operators import formats, routing
 from logsift.operators.envelope import drop_unpublishable
 from logsift.operators.normalize import normalize_envelopes, stamp_time, to_event_table
@@ -26,6 +31,7 @@ from logsift.session import work_dir
 from logsift.sinks.changelog import Changelog
 from logsift.sinks.tables import first_level, read_back
 from logsift.sources.tables import stream_table
+from logsift.streaming.growing import follow_growing_logs
 
 IDENTITY = ["host", "origin", "byte_offset"]
 
@@ -68,12 +74,34 @@ def shell_stream_publish(spark: SparkSession, root: str, out: str | None = None,
     return read_back(spark, f"{path}/messages", msgs.schema).select("line_id", "topic", "payload")
 
 
-def envelope_messages(envelopes: DataFrame) -> DataFrame:
-    """Known-source envelopes to published (topic, payload) messages."""
+def envelope_messages(envelopes: DataFrame, keys: tuple[str, ...] = ("env_id",)) -> DataFrame:
+    """Known-source envelopes to published (topic, payload) messages, with their ``keys``."""
     ev = stamp_time(normalize_envelopes(envelopes), at="enqueued_at")
-    ev = formats.encode_payloads(routing.route_by_tags(to_event_table(ev, ["env_id", "host"])))
+    ev = formats.encode_payloads(routing.route_by_tags(to_event_table(ev, [*keys, "host"])))
     ev = drop_unpublishable(ev)
-    return ev.select("env_id", "topic", "payload", first_level(F.col("topic")).alias("level1"))
+    return ev.select(*keys, "topic", "payload", first_level(F.col("topic")).alias("level1"))
+
+
+def followed_envelopes(lines: DataFrame) -> DataFrame:
+    """Followed lines as envelopes: named by file and offset, timed when they were read."""
+    return lines.select(
+        F.concat_ws(":", "origin_path", "byte_offset").alias("env_id"), F.lit(None).cast("string").alias("host"),
+        "source", strip(F.col("value")).alias("message"), F.current_timestamp().alias("enqueued_at"))
+
+
+def publish_logs(spark: SparkSession, logs: dict[str, str], out: str, start: str = "latest", trigger: dict | None = None,
+                 to_envelopes: Callable[[DataFrame], DataFrame] = followed_envelopes) -> StreamingQuery:
+    """Live job from files to messages; returns the running query.
+
+    ``logs`` maps a source (``bash``, ``auditd``, ``journal``) to a glob of its files.
+    Their appended lines are merged, normalized, encoded and added to the message table
+    ``out``/messages, partitioned by first topic level.  Progress is kept in
+    ``out``/checkpoint: a restarted job goes on where it stopped.  ``to_envelopes`` turns
+    followed lines into envelopes, for collectors that put fields of their own before a line.
+    """
+    followed = reduce(DataFrame.unionByName, (follow_growing_logs(spark, glob, source, start) for source, glob in logs.items()))
+    messages = envelope_messages(to_envelopes(followed))
+    return run_to_files(messages, f"{out}/messages", f"{out}/checkpoint", trigger=trigger or {"processingTime": "1 second"})
 
 
 def envelope_stream_run(spark: SparkSession, root: str, out: str | None = None, trigger: dict | None = None,
