@@ -38,25 +38,15 @@ PREFIX = 100
 TOGETHER = 20_000  # stretches compared in one place; those of a commoner suffix are dealt out by hash
 
 
-def _sums(data: np.ndarray) -> np.ndarray:
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(W._BYTE[data] * W._UP[: len(data)], out=sums[1:])
-    return sums
-
-
-def _hashes(sums: np.ndarray, start: np.ndarray, length: np.ndarray | int) -> np.ndarray:
-    """Position-independent values of stretches, not yet mixed."""
-    return (sums[start + length] - sums[start]) * W._DOWN[start]
-
-
 def stretches(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Runs of strings that name the same suffix: (suffix hash, run hash, first start, strings)."""
     choices = SPAN - PREFIX + 1
     step = W.CHUNK - SPAN
     for base in range(0, max(len(data) - SPAN + 1, 0), step):
         part = data[base : base + step + SPAN - 1]
-        sums, count = _sums(part), len(part) - SPAN + 1
-        suffix = W.mix(_hashes(sums, np.arange(len(part) - PREFIX + 1), PREFIX))
+        held, count = W.Stretches(part), len(part) - SPAN + 1
+        places = np.arange(len(part) - PREFIX + 1)
+        suffix = held.hash(places, places + PREFIX)
         # The lowest hash of each window, the first of equals: positions fill the low bits.
         order = suffix >> np.uint64(24) << np.uint64(24) | np.arange(len(suffix), dtype=np.uint64)
         rows = np.concatenate([order, np.full(-len(order) % choices, -1, np.int64).view(np.uint64)]).reshape(-1, choices)
@@ -66,7 +56,7 @@ def stretches(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
         start = np.flatnonzero(np.concatenate([[True], named[1:] != named[:-1]]))
         strings = np.diff(np.append(start, count))
         at = named[start]
-        body = W.mix(_hashes(sums, start, strings + SPAN - 1) + (at - start).astype(np.uint64))
+        body = held.hash(start, start + strings + SPAN - 1, at - start)
         yield suffix[at], body, start + base, strings
 
 
@@ -139,7 +129,8 @@ def _common(rows: list[tuple]) -> pa.RecordBatch:
     hashes, owner, place = [], [], []
     for k, (suffix, shares, share, _, start, _, piece) in enumerate(rows):
         data = np.frombuffer(piece, np.uint8)
-        h = W.mix(_hashes(_sums(data), np.arange(len(data) - SPAN + 1), SPAN) + np.uint64(suffix % (1 << 64)))
+        places = np.arange(len(data) - SPAN + 1)
+        h = W.Stretches(data).hash(places, places + SPAN, np.int64(suffix))
         own = np.flatnonzero(h % np.uint64(shares) == np.uint64(share)) if shares > 1 else np.arange(len(h))
         hashes.append(h[own])
         owner.append(np.full(len(own), k))

@@ -17,12 +17,12 @@ from collections.abc import Iterator
 from datetime import UTC, datetime
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.session import stored
+from logsift.sources.storage import resolve
 
 SMALLEST_REPEAT = 100
 MAGIC = b"\x1f\x8b\x08"
@@ -31,12 +31,6 @@ BLOCK = 1 << 20
 RECORD = "record_id string, type string, uri string, date string, refers_to string, payload_digest string, payload_bytes long, payload binary"
 
 
-def _open(path: str) -> tuple[fs.FileSystem, str]:
-    if path.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(path)
-
-
 def record(page: dict, date: str) -> bytes:
     """One page as a gzip member that holds a response or revisit record."""
     payload = page["payload"] or b""
@@ -78,7 +72,7 @@ def write_warc(pages: DataFrame, folder: str) -> int:
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = _open(folder)
+        files, base = resolve(folder)
         task = TaskContext.get()
         final = posixpath.join(base, f"pages-{task.partitionId():05d}.warc.gz")
         attempt = f"{final}.{task.taskAttemptId()}"
@@ -156,7 +150,7 @@ def parse(content: bytes) -> dict:
 
 def read_range(path: str, start: int, end: int) -> Iterator[dict]:
     """The records of an archive that start at a position from ``start`` to before ``end``."""
-    files, name = _open(path)
+    files, name = resolve(path)
     with files.open_input_file(name) as file:
         size = file.size()
         at = _first_record(file, start, min(end, size))

@@ -80,12 +80,18 @@ def slices(texts: pa.Array, limit: int = CHUNK) -> Iterator[Slice]:
         at = to
 
 
-def _hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    n = len(data)
-    up, down = (_UP, _DOWN) if n <= CHUNK else (_powers(_BASE, n + 1), _powers(pow(_BASE, -1, 1 << 64), n + 1))
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE[data] * up[:n], out=sums[1:])
-    return mix((sums[end] - sums[start]) * down[start])
+class Stretches:
+    """Hashes of any stretches of some bytes, each in constant time."""
+
+    def __init__(self, data: np.ndarray):
+        n = len(data)
+        up, self.down = (_UP, _DOWN) if n <= CHUNK else (_powers(_BASE, n + 1), _powers(pow(_BASE, -1, 1 << 64), n + 1))
+        self.sums = np.zeros(n + 1, np.uint64)
+        np.cumsum(_BYTE[data] * up[:n], out=self.sums[1:])
+
+    def hash(self, start: np.ndarray, end: np.ndarray, salt: np.ndarray | int = 0) -> np.ndarray:
+        """Equal for equal bytes and salts, wherever they stand."""
+        return mix((self.sums[end] - self.sums[start]) * self.down[start] + np.asarray(salt).astype(np.uint64))
 
 
 def split_words(part: Slice, inside: np.ndarray, fold: bool = False) -> Words:
@@ -104,14 +110,14 @@ def split_words(part: Slice, inside: np.ndarray, fold: bool = False) -> Words:
     while at < len(start):
         to = max(at + 1, int(np.searchsorted(end, start[at] + CHUNK, "right")))
         low = start[at]
-        hashes[at:to] = _hash_ranges(data[low : end[to - 1]], start[at:to] - low, end[at:to] - low)
+        hashes[at:to] = Stretches(data[low : end[to - 1]]).hash(start[at:to] - low, end[at:to] - low)
         at = to
     return Words(np.searchsorted(offsets, start, "right") - 1, start, end, hashes)
 
 
 def hash_word(word: str) -> np.uint64:
     data = np.frombuffer(word.encode(), np.uint8)
-    return _hash_ranges(data, np.array([0]), np.array([len(data)]))[0]
+    return Stretches(data).hash(np.array([0]), np.array([len(data)]))[0]
 
 
 def rolling(words: Words, k: int) -> tuple[np.ndarray, np.ndarray]:
