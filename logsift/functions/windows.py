@@ -77,6 +77,51 @@ def carry_forward_max(df: DataFrame, keys: Sequence[str], order: str, value: str
     return joined.withColumn(out, F.coalesce(F.col(out), F.col("__carried"))).drop("__carried", b)
 
 
+def rows_around(df: DataFrame, others: DataFrame, keys: Sequence[str], at: str, fields: Sequence[str],
+                bucket_seconds: int) -> DataFrame:
+    """Add ``earlier`` and ``later``: the rows of ``others`` with the same keys that are closest in time.
+
+    ``earlier`` is the latest row at or before ``at``, ``later`` the first at
+    or after it, each a struct of ``at`` and ``fields``.  Of rows with equal
+    keys and time, the smallest by ``fields`` counts.  Null keys match nothing.
+    """
+    keys, b = list(keys), "__bucket"
+    times = others.dropna(subset=[*keys, at]).groupBy(*keys, at).agg(F.min(F.struct(at, *fields)).alias("__other"))
+    rows = df.select(*keys, at, F.struct(*df.columns).alias("__own")).unionByName(times, allowMissingColumns=True)
+    rows = rows.withColumn(b, F.floor(F.unix_micros(at) / F.lit(bucket_seconds * 1_000_000)))
+
+    def closest(order: Column) -> Column:
+        up_to_here = Window.partitionBy(*keys, b).orderBy(order).rangeBetween(Window.unboundedPreceding, 0)
+        return F.last("__other", ignorenulls=True).over(up_to_here)
+
+    rows = rows.withColumns({"earlier": closest(F.col(at).asc()), "later": closest(F.col(at).desc())})
+    # First and last of each bucket, handed to the buckets after and before it.
+    edges = rows.groupBy(*keys, b).agg(F.min("__other").alias("__first"), F.max("__other").alias("__last"))
+    carry = Window.partitionBy(*keys).orderBy(b)
+    edges = edges.select(
+        *keys, b, F.max("__last").over(carry.rowsBetween(Window.unboundedPreceding, -1)).alias("__before"),
+        F.min("__first").over(Window.partitionBy(*keys).orderBy(F.col(b).desc()).rowsBetween(Window.unboundedPreceding, -1)).alias("__after"))
+    joined = rows.where("__own is not null").join(edges, [*keys, b], "left")
+    return joined.select("__own.*", F.coalesce("earlier", "__before").alias("earlier"), F.coalesce("later", "__after").alias("later"))
+
+
+def nearest_row(df: DataFrame, others: DataFrame, keys: Sequence[str], at: str, fields: Sequence[str],
+                within_seconds: int | None = None, bucket_seconds: int = 3600) -> DataFrame:
+    """Add ``nearest``: the row of ``others`` with the same keys nearest in time, before or after.
+
+    ``nearest`` is a struct of ``fields``, null without a row within
+    ``within_seconds``; ties go to the smallest by ``fields``.
+    """
+    def candidate(side: str) -> Column:
+        distance = F.abs(F.unix_micros(F.col(side)[at]) - F.unix_micros(at))
+        near = F.lit(True) if within_seconds is None else distance <= within_seconds * 1_000_000
+        return F.when(F.col(side).isNotNull() & near,
+                      F.struct(distance.alias("distance"), F.struct(*[F.col(side)[c].alias(c) for c in fields]).alias("row")))
+
+    found = rows_around(df, others, keys, at, fields, bucket_seconds)
+    return found.withColumn("nearest", F.least(candidate("earlier"), candidate("later"))["row"]).drop("earlier", "later")
+
+
 def top_k(df: DataFrame, groups: Sequence[str], order: Sequence[Column], k: int, rank: str = "rank",
           salt_of: Column | None = None, salts: int = 32) -> DataFrame:
     """The first ``k`` rows of each group by ``order``, ranked 1..k.

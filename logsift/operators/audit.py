@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from logsift.functions import rules as R
 from logsift.functions.text import WS, bind, first_match, to_long
+from logsift.functions.times import micros_to_timestamp
 
 MEASUREMENT = "auditd_log"
 
@@ -58,6 +59,23 @@ def record_type(raw: Column) -> Column:
     return first_match(raw, RECORD_TYPE)
 
 
+def record_time(raw: Column) -> Column:
+    """When a record was made: from its epoch seconds and milliseconds, null without them."""
+    header = r"msg=audit\((\d+)\.(\d{3}):"
+    seconds, millis = (F.regexp_extract(raw, header, g).try_cast("bigint") for g in (1, 2))
+    return micros_to_timestamp(F.try_add(F.try_multiply(seconds, F.lit(1_000_000)), millis * 1000))
+
+
+def interpreted_time(raw: Column) -> Column:
+    """When a record of an interpreted export was made, its date and time read in the session's zone."""
+    return F.try_to_timestamp(F.regexp_extract(raw, r"msg=audit\((\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}\.\d{3})", 1), F.lit("MM/dd/yyyy HH:mm:ss.SSS"))
+
+
+def anchored_number(raw: Column, key: str) -> Column:
+    """The whole number after ``key=`` at a word start; null without one or beyond 64 bits."""
+    return to_long(first_match(raw, rf"{ANCHOR}{key}=(\d+)"))
+
+
 def audit_severity(rtype: Column) -> Column:
     return R.by_value(rtype, R.AUDIT_SEVERITY, R.AUDIT_DEFAULT_SEVERITY)
 

@@ -6,14 +6,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logsift.plans import consume, incremental, projections, publish, reports
+from logsift.plans import consume, incremental, investigations, projections, publish, reports
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 
 def jobs() -> dict[str, Job]:
     out: dict[str, Job] = {}
-    for mod in (projections, publish, consume, reports, incremental):
+    for mod in (projections, publish, consume, reports, investigations, incremental):
         for name in getattr(mod, "__all__", None) or dir(mod):
             fn = getattr(mod, name)
             if name.startswith("_") or not callable(fn) or getattr(fn, "__module__", "") != mod.__name__:

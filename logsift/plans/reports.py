@@ -8,12 +8,14 @@ buckets, never in one window per key, so one busy host cannot pin a task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logsift.functions.text import WS, first_match, strip
 from logsift.functions.times import micros_to_timestamp
-from logsift.functions.windows import carry_forward_max, next_row, previous_value, top_k
+from logsift.functions.windows import carry_forward_max, nearest_row, next_row, previous_value, top_k
 from logsift.operators import audit as audit_ops
 from logsift.operators import journal as journal_ops
 from logsift.operators import routing
@@ -350,12 +352,13 @@ def attack_origin_networks(spark: SparkSession, root: str) -> DataFrame:
 AUDIT_EVENT_PATTERN = r"msg=audit\((\d+)\.(\d{3}):(\d+)\)"
 
 
-def assemble_audit_events(records: DataFrame) -> DataFrame:
+def assemble_audit_events(records: DataFrame, more: Sequence[str] = ()) -> DataFrame:
     """One row per audit event from its records (host, file, time, serial).
 
     ``records`` are typed audit records carrying ``host``, ``origin`` and
     ``byte_offset``.  Per-record-type values come from the record of that
-    type with the lowest byte offset.
+    type with the lowest byte offset; ``more`` names further columns to take
+    from the system call's record.
     """
     raw = F.col("raw")
     recs = records.filter(raw.rlike(AUDIT_EVENT_PATTERN)).withColumns({
@@ -368,7 +371,7 @@ def assemble_audit_events(records: DataFrame) -> DataFrame:
         is_t = F.col("event_type") == rtype
         return F.min_by(F.when(is_t, F.struct(*[F.col(c) for c in cols])), F.when(is_t, F.col("byte_offset")))
 
-    sys_cols = ["exe", "comm", "uid", "auid", "pid", "ppid", "success"]
+    sys_cols = ["exe", "comm", "uid", "auid", "pid", "ppid", "success", *more]
     agg = recs.groupBy("host", "origin", "__sec", "__ms", "serial").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.array_sort(F.collect_set("event_type")).alias("record_types"),
@@ -401,42 +404,14 @@ def shell_audit_match(spark: SparkSession, root: str, within_s: int = 300) -> Da
     """Match shell commands to audit executions of the same program on the same host.
 
     The match is the event nearest in time within ``within_s`` seconds (ties:
-    smaller serial, then origin).  Events are copied into the neighbouring
-    time buckets so the nearest event before and after each command is found
-    by a window inside (host, program, bucket); no command-by-event pairs
-    are formed.
+    smaller serial, then origin); no command-by-event pairs are formed.
     """
     shell = base.shell_events(spark, root).select(
-        "line_id", "host", first_token(F.col("command")).alias("prog"), F.col("ingest_ts").alias("ts"))
+        "line_id", "host", first_token(F.col("command")).alias("prog"), F.col("ingest_ts").alias("at"))
     events = audit_event_assembly(spark, root).filter(F.col("args").isNotNull()).select(
-        "host", first_token(F.col("args")).alias("prog"), "event_ts", "serial", "origin")
-    # One candidate per (host, program, time): the tie-break winner.
-    events = events.groupBy("host", "prog", "event_ts").agg(
-        F.min(F.struct("serial", "origin")).alias("__best"))
-    span = within_s * MICROS
-    ev_b = F.floor(_micros("event_ts") / span)
-    ev_rows = events.select(
-        "host", "prog", _micros("event_ts").alias("__t"),
-        F.explode(F.array(ev_b - 1, ev_b, ev_b + 1)).alias("__b"),
-        F.struct(_micros("event_ts").alias("t"), F.col("__best")["serial"].alias("serial"),
-                 F.col("__best")["origin"].alias("origin")).alias("__ev"),
-        F.lit(None).cast("bigint").alias("line_id"))
-    sh_rows = shell.select("host", "prog", _micros("ts").alias("__t"), F.floor(_micros("ts") / span).alias("__b"),
-                           F.lit(None).cast(ev_rows.schema["__ev"].dataType).alias("__ev"), "line_id")
-    rows = ev_rows.unionByName(sh_rows)
-    w = Window.partitionBy("host", "prog", "__b").orderBy("__t")
-    before = F.last("__ev", ignorenulls=True).over(w.rangeBetween(Window.unboundedPreceding, 0))
-    after = F.first("__ev", ignorenulls=True).over(w.rangeBetween(0, Window.unboundedFollowing))
-    rows = rows.withColumn("__before", before).withColumn("__after", after).filter(F.col("line_id").isNotNull())
-
-    def cand(c: str) -> Column:
-        d = F.abs(F.col(c)["t"] - F.col("__t"))
-        return F.when(F.col(c).isNotNull() & (d <= span),
-                      F.struct(d.alias("d"), F.col(c)["serial"].alias("serial"), F.col(c)["origin"].alias("origin"),
-                               (F.col(c)["t"] - F.col("__t")).alias("signed")))
-
-    best = F.least(cand("__before"), cand("__after"))
-    rows = rows.withColumn("__m", best).filter(F.col("__m").isNotNull())
-    return rows.select("line_id", "host", "prog", F.col("__m")["serial"].alias("serial"),
-                       F.col("__m")["origin"].alias("origin"),
-                       (F.col("__m")["signed"] / F.lit(float(MICROS))).alias("delta_seconds"))
+        "host", first_token(F.col("args")).alias("prog"), "serial", "origin", F.col("event_ts").alias("at"),
+        F.col("event_ts").alias("executed_at"))
+    rows = nearest_row(shell, events, ["host", "prog"], "at", ["serial", "origin", "executed_at"], within_s)
+    return rows.filter("nearest is not null").select(
+        "line_id", "host", "prog", "nearest.serial", "nearest.origin",
+        ((_micros(F.col("nearest.executed_at")) - _micros("at")) / F.lit(float(MICROS))).alias("delta_seconds"))

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["shell_lines", "audit_lines", "journal_lines", "envelopes", "broker_messages", "lp_lines",
-          "ip_reputation"]
+          "ip_reputation", "linked_shell_lines", "linked_audit_lines", "linked_journal_lines", "host_addresses"]
 
 
 def duck(root: str):
