@@ -57,26 +57,6 @@ def next_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], fields: S
     return joined.withColumn(out, F.coalesce(F.col(out), F.col("__carried"))).drop("__carried", b)
 
 
-def carry_forward_max(df: DataFrame, keys: Sequence[str], order: str, value: str, bucket: Column,
-                      out: str) -> DataFrame:
-    """Add ``out``: the running max of ``value`` (nulls ignored) up to each row.
-
-    ``value`` must not decrease along ``order`` where it is set (such as
-    the start time of the current session).
-    """
-    keys = list(keys)
-    b = "__bucket"
-    df = df.withColumn(b, bucket)
-    # A range frame: rows with equal ``order`` values are peers and share the result.
-    inner = Window.partitionBy(*keys, b).orderBy(F.col(order)).rangeBetween(Window.unboundedPreceding, 0)
-    df = df.withColumn(out, F.max(value).over(inner))
-    edges = df.groupBy(*keys, b).agg(F.max(value).alias("__bmax"))
-    before = Window.partitionBy(*keys).orderBy(F.col(b)).rowsBetween(Window.unboundedPreceding, -1)
-    edges = edges.withColumn("__carried", F.max("__bmax").over(before)).select(*keys, b, "__carried")
-    joined = df.join(edges, on=[*keys, b], how="left")
-    return joined.withColumn(out, F.coalesce(F.col(out), F.col("__carried"))).drop("__carried", b)
-
-
 def rows_around(df: DataFrame, others: DataFrame, keys: Sequence[str], at: str, fields: Sequence[str],
                 bucket_seconds: int) -> DataFrame:
     """Add ``earlier`` and ``later``: the rows of ``others`` with the same keys that are closest in time.

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logsift.functions.windows import rows_around
+from logsift.operators.audit import record_time
 from logsift.operators.normalize import to_event_table
 from logsift.plans import base
 from logsift.session import work_dir
@@ -57,13 +59,12 @@ def event_table_merge(spark: SparkSession, root: str, out: str | None = None, ba
         times = times.unionByName(frames[n].select("landed_at"))
     b = times.agg(F.min("landed_at").alias("lo"), F.max("landed_at").alias("hi")).first()
     if b["lo"] is not None:
-        lo, hi = (F.lit(t).cast("timestamp") for t in (b["lo"], b["hi"]))
-        span = F.unix_micros(hi) - F.unix_micros(lo) + 1
-        for i in range(batches):
-            def part(df, i=i):
-                k = F.floor((F.unix_micros("landed_at") - F.unix_micros(lo)) * batches / span)
-                return df.filter(k == i)
-            merge_landed(spark, table, {n: part(frames[n]) for n in names})
+        step = (b["hi"] - b["lo"]) / batches
+        edges = [b["lo"] + i * step for i in range(batches)]
+        for low, high in zip(edges, [*edges[1:], None]):
+            # Plain ranges, so that the scan skips files and row groups of other times.
+            landed = F.col("landed_at") >= low if high is None else (F.col("landed_at") >= low) & (F.col("landed_at") < high)
+            merge_landed(spark, table, {n: frames[n].filter(landed) for n in names})
     result = table.read(spark)
     if result is None:
         result = landed_events({n: frames[n].limit(0) for n in names})
@@ -71,51 +72,46 @@ def event_table_merge(spark: SparkSession, root: str, out: str | None = None, ba
                          "severity")
 
 
-def process_links(records: DataFrame) -> DataFrame:
-    """One node per (host, pid): its parent pid and program from the latest SYSCALL record.
+def processes(records: DataFrame) -> DataFrame:
+    """One row per process: host, pid, parent's pid, program, when first seen, and its parent process.
 
-    ``records`` must be extracted with anchored keys, so ``pid`` and
-    ``ppid`` are the record's own values.
+    Process ids are reused, so a pid under another parent is another process.  Its
+    ``parent`` is the latest one of the parent's pid seen before it, null if the logs have
+    none.  ``records`` must be extracted with anchored keys, so that ``pid`` and ``ppid``
+    are the record's own values.
     """
-    sys = records.filter((F.col("event_type") == "syscall") & F.col("pid").isNotNull())
-    latest = F.max_by(F.struct("ppid", "exe"), F.col("ingest_ts"))
-    return sys.groupBy("host", "pid").agg(latest.alias("__n")).select("host", "pid", "__n.ppid", "__n.exe")
+    calls = records.withColumn("at", F.coalesce(record_time(F.col("raw")), "ingest_ts")).filter((F.col("event_type") == "syscall") & F.col("pid").isNotNull())
+    found = calls.groupBy("host", "pid", "ppid").agg(F.min("at").alias("started"), F.max(F.struct("at", "line_id", "exe"))["exe"].alias("exe"))
+    children = found.withColumnsRenamed({"pid": "own_pid"}).withColumns({"pid": F.col("ppid"), "at": F.col("started") - F.expr("interval 1 microsecond")})
+    parents = found.select("host", "pid", F.col("started").alias("at"), "ppid")
+    linked = rows_around(children, parents, ["host", "pid"], "at", ["ppid"], 86_400)
+    parent = F.when(F.col("earlier").isNotNull(), F.struct(F.col("host"), F.col("pid"), F.col("earlier.ppid").alias("ppid")))
+    return linked.select("host", F.col("own_pid").alias("pid"), "ppid", "exe", "started", parent.alias("parent"))
 
 
-def ancestry(nodes: DataFrame, max_rounds: int = 32) -> DataFrame:
-    """Ancestor chains by pointer doubling: each round joins every node with
-    the node at the end of its known chain, doubling the chain length, so
-    depth ``d`` needs about log2(d) rounds.  Each round is checkpointed to
-    cut lineage.  A chain that revisits a pid (pid reuse) stops there and
-    is flagged ``cyclic``.
+def ancestry(nodes: DataFrame, max_rounds: int = 40) -> DataFrame:
+    """Chains of ancestors, from the parent to the oldest known.
+
+    Each round joins every process with the one at the end of its known chain, which
+    doubles the chain.  Each round is checkpointed to cut lineage.
     """
-    state = nodes.select(
-        "host", "pid", "ppid", "exe",
-        F.when(F.col("ppid").isNotNull(), F.array(F.col("ppid"))).otherwise(F.array().cast("array<bigint>"))
-        .alias("ancestors"),
-        F.col("ppid").alias("frontier"), F.lit(False).alias("cyclic"))
+    ppid = F.col("ppid")
+    state = nodes.select("host", "pid", "ppid", "exe", "started", F.array_compact(F.array(ppid)).alias("ancestors"), F.col("parent").alias("end"))
     for _ in range(max_rounds):
-        look = state.select(F.col("host").alias("__h"), F.col("pid").alias("__p"),
-                            F.col("ancestors").alias("__anc"), F.col("frontier").alias("__f"),
-                            F.col("cyclic").alias("__c"))
-        j = state.join(look, (state["host"] == look["__h"]) & (state["frontier"] == look["__p"]), "left")
-        ext = F.concat(F.col("ancestors"), F.coalesce(F.col("__anc"), F.array().cast("array<bigint>")))
-        seen_self = F.array_contains(F.col("__anc"), F.col("pid")) | (F.col("frontier") == F.col("pid"))
-        dup = F.size(F.array_distinct(ext)) < F.size(ext)
-        cyc = F.col("cyclic") | F.coalesce(F.col("__c"), F.lit(False)) | F.coalesce(seen_self | dup, F.lit(False))
-        new_anc = F.when(F.col("__p").isNull() | F.col("cyclic"), F.col("ancestors")).otherwise(
-            F.array_distinct(F.filter(ext, lambda x: x != F.col("pid"))))
-        new_frontier = F.when(F.col("__p").isNull() | cyc, F.lit(None).cast("bigint")).otherwise(F.col("__f"))
-        state = j.select("host", "pid", "ppid", "exe", new_anc.alias("ancestors"),
-                         new_frontier.alias("frontier"), cyc.alias("cyclic")).checkpoint()
-        if state.filter(F.col("frontier").isNotNull()).limit(1).count() == 0:
+        if state.filter("end is not null").isEmpty():
             break
-    return state.select("host", "pid", "ppid", "exe", "ancestors",
-                        F.size("ancestors").cast("bigint").alias("depth"),
-                        F.coalesce(F.try_element_at("ancestors", F.lit(-1)), F.col("pid")).alias("root_pid"), "cyclic")
+        known = state.select(*(F.col(c).alias(f"k_{c}") for c in ("host", "pid", "ppid", "ancestors", "end")))
+        at_end = (F.col("end.host") == F.col("k_host")) & (F.col("end.pid") == F.col("k_pid")) & F.col("end.ppid").eqNullSafe(F.col("k_ppid"))
+        more = F.coalesce("k_ancestors", F.array().cast("array<bigint>"))
+        state = state.join(known, at_end, "left").select(
+            "host", "pid", "ppid", "exe", "started", F.concat("ancestors", more).alias("ancestors"), F.col("k_end").alias("end")).checkpoint()
+    else:
+        raise RuntimeError(f"chains not complete after {max_rounds} rounds")
+    return state.select("host", "pid", "ppid", "exe", "started", "ancestors", F.size("ancestors").cast("bigint").alias("depth"),
+                        F.coalesce(F.try_element_at("ancestors", F.lit(-1)), "pid").alias("root_pid"))
 
 
 def process_ancestry(spark: SparkSession, root: str) -> DataFrame:
-    """Process ancestry chains from audit pid/ppid links, iterated to the root."""
+    """Which processes started which, up to the oldest ancestor the audit log knows."""
     records = base.audit_records(read_table(spark, root, "audit_lines"), anchored=True)
-    return ancestry(process_links(records))
+    return ancestry(processes(records))

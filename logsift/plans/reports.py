@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from logsift.functions.text import WS, first_match, strip
 from logsift.functions.times import micros_to_timestamp
-from logsift.functions.windows import carry_forward_max, nearest_row, next_row, previous_value, top_k
+from logsift.functions.windows import nearest_row, next_row, previous_value, top_k
 from logsift.operators import audit as audit_ops
 from logsift.operators import journal as journal_ops
 from logsift.operators import routing
@@ -142,22 +142,19 @@ def distinct_attackers_hourly_approx(spark: SparkSession, root: str, exact: bool
 # --------------------------------------------------------------- sequences
 
 def command_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
-    """Split each history file into sessions separated by ``gap_minutes`` of silence."""
-    cmds = base.shell_records(_once(spark, root, "shell_lines")).select(
-        "host", "origin", "line_id", "ingest_ts", "command", "event_type", "severity")
-    keys = ["host", "origin"]
-    hour = F.date_trunc("hour", F.col("ingest_ts"))
-    cmds = previous_value(cmds, keys, "ingest_ts", hour, out="prev_ts")
-    gap = _micros("ingest_ts") - _micros("prev_ts")
-    starts = F.when(F.col("prev_ts").isNull() | (gap > gap_minutes * 60 * MICROS), F.col("ingest_ts"))
-    cmds = cmds.withColumn("__start", starts)
-    cmds = carry_forward_max(cmds, keys, "ingest_ts", "__start", hour, out="session_start")
-    first = F.min_by(F.col("command"), F.struct(F.col("ingest_ts"), F.col("line_id")))
-    return cmds.groupBy("host", "origin", "session_start").agg(
+    """Split each history file into sessions separated by more than ``gap_minutes`` of silence.
+
+    Tasks merge the sessions they see before the shuffle, so a busy file arrives as
+    a few long sessions, not as its commands.
+    """
+    cmds = base.shell_records(_once(spark, root, "shell_lines"))
+    first = F.min(F.struct("ingest_ts", "line_id", "command"))
+    return cmds.groupBy("host", "origin", F.session_window("ingest_ts", f"{gap_minutes} minutes")).agg(
         F.max("ingest_ts").alias("session_end"), F.count(F.lit(1)).alias("n_commands"),
         F.count_if(F.col("severity") == "critical").alias("n_critical"),
-        F.count_if(F.col("event_type") == "download").alias("n_downloads"),
-        first.alias("first_command"))
+        F.count_if(F.col("event_type") == "download").alias("n_downloads"), first.alias("first")).select(
+        "host", "origin", F.col("first.ingest_ts").alias("session_start"), "session_end", "n_commands", "n_critical",
+        "n_downloads", F.col("first.command").alias("first_command"))
 
 
 def audit_serial_gaps(spark: SparkSession, root: str, bucket_size: int = 1 << 16) -> DataFrame:

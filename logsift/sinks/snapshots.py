@@ -19,10 +19,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
-from pyspark.storagelevel import StorageLevel
 
 
 class SnapshotTable:
@@ -72,20 +71,14 @@ class SnapshotTable:
         version, base = h
         current = self.read(spark)
         nxt = version + 1
-        # The batch is used twice (order check, then insert); keep it rather
-        # than normalizing it again.  A lost block is recomputed from lineage.
-        fresh = fresh.select(*current.columns).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            stored = current.select(*self.keys, F.struct(*self.order).alias("__stored"))
-            joined = fresh.withColumn("__new", F.struct(*self.order)).join(stored, self.keys, "left")
-            out_of_order = joined.filter(F.col("__stored").isNotNull() & (F.col("__new") < F.col("__stored")))
-            if out_of_order.isEmpty():
-                inserts = joined.filter(F.col("__stored").isNull()).select(*current.columns)
-                inserts.write.mode("overwrite").parquet(self._part(nxt))
-                self._commit(spark, nxt, base)
-            else:
-                self.collapse(current.unionByName(fresh)).write.mode("overwrite").parquet(self._part(nxt))
-                self._commit(spark, nxt, nxt)
-        finally:
-            fresh.unpersist()
+        # One pass inserts the rows with new keys and notes whether any row belongs before a stored one.
+        stored = current.select(*self.keys, F.struct(*self.order).alias("__stored"))
+        joined = fresh.withColumn("__new", F.struct(*self.order)).join(stored, self.keys, "left")
+        seen = Observation()
+        joined = joined.observe(seen, F.count_if(F.col("__new") < F.col("__stored")).alias("earlier"))
+        joined.filter(F.col("__stored").isNull()).select(*current.columns).write.mode("overwrite").parquet(self._part(nxt))
+        if seen.get["earlier"]:
+            self.collapse(current.unionByName(fresh.select(*current.columns))).write.mode("overwrite").parquet(self._part(nxt))
+            base = nxt
+        self._commit(spark, nxt, base)
         return nxt

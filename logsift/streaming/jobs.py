@@ -5,8 +5,7 @@ exactly-once across restarts.  Stateful jobs (windowed counts, first-seen
 tables, event assembly) keep their aggregates in the checkpointed state
 store and run in update mode with no watermark, so late rows are never
 dropped; every micro-batch's changed rows go to a ``Changelog``.  State
-size grows with the number of keys (windows, addresses, events), not with
-rows; for large fleets use the RocksDB state store provider.
+grows with the number of keys and of distinct lines, and lives on disk.
 
 Each ``(spark, root)`` job processes everything available, then stops
 (``availableNow``), and returns the result table read back.
@@ -157,19 +156,35 @@ def address_sightings(journal_records: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("events"), F.count_if(failure).alias("failures"))
 
 
-def attacker_first_seen(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Per-address first and last sighting, event, failure and host counts, upserted from the stream."""
-    path = out or work_dir(spark, "attacker_first_seen")
-    sightings = address_sightings(base.journal_events(spark, root, stream=True))
-    log = Changelog(f"{path}/sightings", ["src_ip", "host"], sightings)
-    _finish(run_to_changelog(sightings, log, f"{path}/checkpoint"))
-    per_host = log.read(spark)
-    return per_host.groupBy("src_ip").agg(
+def address_totals(sightings: DataFrame) -> DataFrame:
+    """Per address, over all its hosts."""
+    return sightings.groupBy("src_ip").agg(
         F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
         F.sum("events").alias("events"), F.sum("failures").alias("failures"),
         F.count(F.lit(1)).alias("hosts"))
 
 
+def attacker_first_seen(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Per-address first and last sighting, event, failure and host counts, upserted from the stream.
+
+    The stream counts by address and host, which spreads an address seen everywhere; each
+    batch then upserts the addresses it touched.
+    """
+    path = out or work_dir(spark, "attacker_first_seen")
+    sightings = address_sightings(base.journal_events(spark, root, stream=True))
+    by_host = Changelog(f"{path}/sightings", ["src_ip", "host"], sightings)
+    addresses = Changelog(f"{path}/addresses", ["src_ip"], address_totals(sightings))
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        by_host.write_batch(batch, batch_id)
+        touched = by_host.written(spark, batch_id).select("src_ip").distinct()
+        addresses.write_batch(address_totals(by_host.read(spark).join(touched, "src_ip", "left_semi")), batch_id)
+
+    _finish(sightings.writeStream.outputMode("update").option("checkpointLocation", f"{path}/checkpoint")
+            .foreachBatch(upsert).trigger(availableNow=True).start())
+    return addresses.read(spark)
+
+
 def audit_event_stream_assembly(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Multi-line audit events reassembled as their records arrive."""
     path = out or work_dir(spark, "audit_event_stream_assembly")

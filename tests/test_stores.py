@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logsift.plans import base, incremental, publish
 from logsift.plans.incremental import earliest_per_identity, identity_table, landed_events
 from logsift.sinks import tables as sinks
-from tests.tables import lines, new_root, reread, write_table
+from tests.tables import LINE_SCHEMA, lines, reread
 
 
 def test_publish_same_batch_twice_keeps_one_copy(spark, tmp_path):
@@ -61,18 +61,15 @@ def test_merge_ignores_batch_boundaries_and_replays(spark, tmp_path):
         assert got == want
 
 
-def test_process_ancestry_matches_brute_force(spark):
-    parent = {2: 1, 3: 2, 4: 3, 5: 3, 6: 5, 10: 99, 20: 21, 21: 20, 30: 30}
-    rows = [("h", pid, pp, f"/bin/p{pid}") for pid, pp in parent.items()] + [("h", 1, None, "/sbin/init")]
-    nodes = spark.createDataFrame(rows, "host string, pid long, ppid long, exe string")
-    got = {r["pid"]: (r["ancestors"], r["cyclic"]) for r in incremental.ancestry(nodes).collect()}
-    for pid in [1, 2, 3, 4, 5, 6, 10]:
-        chain, cur = [], pid
-        while cur in parent or cur == 1:
-            nxt = parent.get(cur)
-            if nxt is None:
-                break
-            chain.append(nxt)
-            cur = nxt
-        assert got[pid] == (chain, False), pid
-    assert got[20][1] and got[21][1] and got[30][1]
+def test_process_ancestry_tells_reused_pids_apart(spark):
+    # Made-up system calls: second, pid, parent's pid, program.
+    calls = [(1, 1, 0, "init"), (2, 10, 1, "sshd"), (3, 20, 10, "bash"), (4, 30, 20, "wget"), (5, 30, 20, "a.out"), (50, 20, 1, "cron"),
+             (60, 31, 20, "sh"), (70, 10, 31, "nc"), (80, 40, 10, "id"), (90, 7, 8, "x"), (91, 8, 7, "y")]
+    rows = lines([("h", "/var/log/audit/audit.log", s, f'type=SYSCALL msg=audit({1710000000 + s}.000:{s}): ppid={pp} pid={p} exe="{e}"') for s, p, pp, e in calls])
+    rows += lines([("other", "/var/log/audit/audit.log", 1, 'type=SYSCALL msg=audit(1710000000.000:1): ppid=1 pid=10 exe="sshd"')], 500)
+    records = base.audit_records(spark.createDataFrame(rows, LINE_SCHEMA), anchored=True)
+    got = {(r["host"], r["pid"], r["exe"]): r["ancestors"] for r in incremental.ancestry(incremental.processes(records)).collect()}
+    assert got == {
+        ("h", 1, "init"): [0], ("h", 10, "sshd"): [1, 0], ("h", 20, "bash"): [10, 1, 0], ("h", 30, "a.out"): [20, 10, 1, 0], ("h", 20, "cron"): [1, 0],
+        ("h", 31, "sh"): [20, 1, 0], ("h", 10, "nc"): [31, 20, 1, 0], ("h", 40, "id"): [10, 31, 20, 1, 0], ("h", 7, "x"): [8], ("h", 8, "y"): [7, 8],
+        ("other", 10, "sshd"): [1]}
