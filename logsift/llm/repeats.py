@@ -13,7 +13,8 @@ many batches rewrites each suffix only a logarithmic number of times.
 
 Suffixes that occur elsewhere are then settled exactly. Where all the strings that name a
 suffix are the same as in another place, the whole stretch is repeated. Stretches that
-differ somewhere are brought together by suffix and compared string by string.
+differ somewhere are brought together by suffix and compared string by string; those of a
+very common suffix are not brought together, but their strings are counted by hash.
 
 Texts are UTF-8 bytes and null is empty, so what is left of a text may begin or end inside a
 character. Strings never cross texts. Equal strings are told by 128 bits of hash.
@@ -35,7 +36,7 @@ from logsift.session import stored
 
 SPAN = 400
 PREFIX = 100
-TOGETHER = 20_000  # stretches compared in one place; those of a commoner suffix are dealt out by hash
+TOGETHER = 20_000  # stretches compared in one place; of a commoner suffix, strings are counted instead
 
 
 def stretches(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -118,35 +119,52 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = _unpack(data)
             for w in wanted:
                 piece = text[w["start"] : w["start"] + w["strings"] + SPAN - 1]
-                rows += [(w["suffix"], w["shares"], share, row, w["start"], w["single"], piece) for share in range(w["shares"])]
+                rows.append((w["suffix"], row, w["start"], w["single"], piece))
         if rows:
-            yield pa.RecordBatch.from_pydict(dict(zip(("suffix", "shares", "share", "row", "start", "single", "piece"), map(list, zip(*rows, strict=True)), strict=True)),
-                                             pa.schema([("suffix", pa.int64()), ("shares", pa.int32()), ("share", pa.int32()), ("row", pa.int64()), ("start", pa.int32()), ("single", pa.bool_()), ("piece", pa.binary())]))
+            yield pa.RecordBatch.from_pydict(dict(zip(("suffix", "row", "start", "single", "piece"), map(list, zip(*rows, strict=True)), strict=True)),
+                                             pa.schema([("suffix", pa.int64()), ("row", pa.int64()), ("start", pa.int32()), ("single", pa.bool_()), ("piece", pa.binary())]))
+
+
+def _strings(piece: bytes, suffix: int) -> np.ndarray:
+    """The hash of every string of a stretch."""
+    data = np.frombuffer(piece, np.uint8)
+    places = np.arange(len(data) - SPAN + 1)
+    return W.Stretches(data).hash(places, places + SPAN, np.int64(suffix))
+
+
+def _list_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each string of each stretch."""
+    for batch in _cut_out(batches):
+        for at in range(0, len(batch), 1000):
+            part = batch.slice(at, 1000)
+            suffix, row, start, single, piece = (part.column(c).to_pylist() for c in ("suffix", "row", "start", "single", "piece"))
+            hashes = [_strings(p, s) for p, s in zip(piece, suffix, strict=True)]
+            counts = [len(h) for h in hashes]
+            place = np.concatenate([np.arange(a, a + n) for a, n in zip(start, counts, strict=True)])
+            columns = [pa.array(np.repeat(np.array(suffix, np.int64), counts)), pa.array(np.concatenate(hashes).view(np.int64)), pa.array(np.repeat(np.array(row, np.int64), counts))]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(place, pa.int32()), pa.array(np.repeat(single, counts))], ["suffix", "string", "row", "start", "single"])
 
 
 def _common(rows: list[tuple]) -> pa.RecordBatch:
     """Runs of strings that occur in two or more of the stretches, for single stretches."""
     hashes, owner, place = [], [], []
-    for k, (suffix, shares, share, _, start, _, piece) in enumerate(rows):
-        data = np.frombuffer(piece, np.uint8)
-        places = np.arange(len(data) - SPAN + 1)
-        h = W.Stretches(data).hash(places, places + SPAN, np.int64(suffix))
-        own = np.flatnonzero(h % np.uint64(shares) == np.uint64(share)) if shares > 1 else np.arange(len(h))
-        hashes.append(h[own])
-        owner.append(np.full(len(own), k))
-        place.append(own + start)
+    for k, (suffix, _, start, _, piece) in enumerate(rows):
+        h = _strings(piece, suffix)
+        hashes.append(h)
+        owner.append(np.full(len(h), k))
+        place.append(np.arange(len(h)) + start)
     h, owner, place = np.concatenate(hashes), np.concatenate(owner), np.concatenate(place)
     order = np.argsort(h, kind="stable")
     same = h[order][1:] == h[order][:-1]
     shared = np.zeros(len(h), bool)
     shared[order[1:][same]] = shared[order[:-1][same]] = True
-    shared &= np.array([r[5] for r in rows])[owner]
+    shared &= np.array([r[3] for r in rows])[owner]
     owner, place = owner[shared], place[shared]
     first = np.ones(len(place), bool)
     first[1:] = (owner[1:] != owner[:-1]) | (place[1:] != place[:-1] + 1)
     at = np.flatnonzero(first)
     last = np.append(at[1:], len(place)) - 1
-    ids = np.array([r[3] for r in rows], np.int64)
+    ids = np.array([r[1] for r in rows], np.int64)
     return pa.RecordBatch.from_arrays(
         [pa.array(ids[owner[at]]), pa.array(place[at], pa.int32()), pa.array(place[last] + SPAN, pa.int32())] if len(at) else [pa.array([], k) for k in (pa.int64(), pa.int32(), pa.int32())],
         ["row", "start", "stop"],
@@ -157,8 +175,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare stretches that share a suffix; they come sorted by suffix."""
     rows: list[tuple] = []
     for batch in batches:
-        for row in zip(*(batch.column(c).to_pylist() for c in ("suffix", "shares", "share", "row", "start", "single", "piece")), strict=True):
-            if len(rows) >= 2000 and (row[0], row[2]) != (rows[-1][0], rows[-1][2]):
+        for row in zip(*(batch.column(c).to_pylist() for c in ("suffix", "row", "start", "single", "piece")), strict=True):
+            if len(rows) >= 2000 and row[0] != rows[-1][0]:
                 yield _common(rows)
                 rows = []
             rows.append(row)
@@ -200,13 +218,20 @@ def repeated_spans(rows: DataFrame, batches: int = 3) -> DataFrame:
     whole = whole.select("row", "start", (F.col("start") + F.col("strings") + SPAN - 1).alias("stop"))
 
     rivals = bodies.groupBy("suffix").agg(F.count(F.lit(1)).alias("n"), F.min("places").alias("least")).where("n > 1 and least = 1")
-    rivals = rivals.select("suffix", F.ceil(F.col("n") / TOGETHER).cast("int").alias("shares"))
-    wanted = bodies.join(rivals, "suffix").select("first.*", "suffix", "shares", (F.col("places") == 1).alias("single"))
-    wanted = wanted.groupBy("row").agg(F.collect_list(F.struct("suffix", "shares", "start", "strings", "single")).alias("wanted"))
-    pieces = long_rows.select("row", packed(F.col("text")).alias("packed")).join(stored(wanted, "suffix-wanted"), "row")
-    pieces = pieces.mapInArrow(_cut_out, "suffix long, shares int, share int, row long, start int, single boolean, piece binary")
-    partly = pieces.repartition(tasks, "suffix", "share").sortWithinPartitions("suffix", "share").mapInArrow(_compare, "row long, start int, stop int")
-    return whole.union(partly)
+    rivals = rivals.select("suffix", (F.col("n") > TOGETHER).alias("common"))
+    wanted = bodies.join(rivals, "suffix").select("first.*", "suffix", "common", (F.col("places") == 1).alias("single"))
+    wanted = stored(wanted.groupBy("row", "common").agg(F.collect_list(F.struct("suffix", "start", "strings", "single")).alias("wanted")), "suffix-wanted")
+    texts = long_rows.select("row", packed(F.col("text")).alias("packed"))
+    pieces = texts.join(wanted.where("not common"), "row").mapInArrow(_cut_out, "suffix long, row long, start int, single boolean, piece binary")
+    partly = pieces.repartition(tasks, "suffix").sortWithinPartitions("suffix").mapInArrow(_compare, "row long, start int, stop int")
+    spans = whole.union(partly)
+    if wanted.where("common").isEmpty():
+        return spans
+    # Stored, so that Spark can split the join where one string is very common.
+    strings = texts.join(wanted.where("common"), "row").mapInArrow(_list_strings, "suffix long, string long, row long, start int, single boolean")
+    strings = stored(strings, "suffix-strings")
+    again = stored(strings.groupBy("suffix", "string").agg(F.count(F.lit(1)).alias("places")).where("places > 1").drop("places"), "suffix-again")
+    return spans.union(strings.where("single").join(again, ["suffix", "string"]).select("row", "start", (F.col("start") + SPAN).alias("stop")))
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:

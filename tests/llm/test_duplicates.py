@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 
@@ -80,6 +81,29 @@ def test_common_suffixes_are_dealt_out(spark, monkeypatch):
     assert {r.doc_id: r.kept.decode() for r in repeats.remove_repeats(table).collect()} == expected
 
 
+def test_no_task_holds_all_stretches_of_a_common_suffix(spark, monkeypatch):
+    compare = repeats._compare
+
+    def watched(batches):
+        held = Counter()
+
+        def counted():
+            for batch in batches:
+                held.update(batch.column("suffix").to_pylist())
+                assert max(held.values(), default=0) <= 5
+                yield batch
+
+        yield from compare(counted())
+
+    monkeypatch.setattr(repeats, "TOGETHER", 5)
+    monkeypatch.setattr(repeats, "_compare", watched)
+    rng = random.Random(9)
+    footer = "".join(rng.choice("abcdefgh ") for _ in range(300))
+    texts = ["".join(rng.choice("abcdefgh ") for _ in range(300)) + footer for _ in range(30)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.kept.decode() for r in repeats.remove_repeats(table).collect()} == dict(enumerate(texts))
+
+
 def _vectors(spark, dtype):
     rng = np.random.default_rng(8)
     base = rng.normal(size=(60, 24))
