@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -35,3 +36,40 @@ def expand(df: DataFrame, column: Column, name: str = "_found") -> DataFrame:
     df = df.withColumn(name, column)
     fields = df.schema[name].dataType.names
     return df.withColumns({f: F.col(f"{name}.{f}") for f in fields}).drop(name)
+
+
+def digests(texts: DataFrame, keys: list[str], order: list[str], text: str, separator: str) -> DataFrame:
+    """``keys`` and ``sha256``: a hash of each group's texts in order, joined by ``separator``.
+
+    Groups stream through their task, so their size does not matter to its memory.
+    """
+    result = texts.select(*keys).withColumn("sha256", F.lit("")).schema
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, state, done = None, None, []
+
+        def flush() -> pa.RecordBatch:
+            columns = zip(*done, strict=True) if done else [[] for _ in result]
+            batch = pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], result.names)
+            done.clear()
+            return batch
+
+        types = [pa.string()]
+        for batch in batches:
+            types = [batch.schema.field(k).type for k in keys] + [pa.string()]
+            for key, value in zip(zip(*(batch.column(k).to_pylist() for k in keys), strict=True), batch.column(text).to_pylist(), strict=True):
+                if key == group:
+                    state.update(separator.encode())
+                else:
+                    if state:
+                        done.append((*group, state.hexdigest()))
+                    group, state = key, hashlib.sha256()
+                state.update(value.encode())
+            if done:
+                yield flush()
+        if state:
+            done.append((*group, state.hexdigest()))
+            yield flush()
+
+    ordered = texts.select(*keys, *order, text).repartition(*keys).sortWithinPartitions(*keys, *order)
+    return ordered.mapInArrow(run, result)

@@ -1,5 +1,6 @@
 """Plain-Python versions of what the operators compute, for small tables."""
 
+import hashlib
 import re
 from collections import Counter, defaultdict
 
@@ -66,3 +67,23 @@ def repeated_bytes(texts, span):
                 covered[i : i + span] = [True] * span
         out.append(covered)
     return out
+
+
+def trie(conversations):
+    """Rows of the prefix trie of ``{conv_id: [(role, text), ...]}``, children counted one by one."""
+    members, children = defaultdict(list), defaultdict(list)
+    for c in sorted(conversations):
+        for depth in range(len(conversations[c]) + 1):
+            members[tuple(conversations[c][:depth])].append(c)
+    for node in members:
+        if node:
+            children[node[:-1]].append(node)
+    saved, leaves, rows = {}, {}, []
+    for node in sorted(members, key=len, reverse=True):
+        own = len(re.findall("[^\x20\x09-\x0d]+", node[-1][1])) if node else 0
+        saved[node] = (len(members[node]) - 1) * own + sum(saved[k] for k in children[node])
+        leaves[node] = sum(leaves[k] for k in children[node]) or 1
+        ends = ",".join(str(c) for c in members[node] if len(conversations[c]) == len(node))
+        rows.append((members[node][0], len(node), members[node[:-1]][0] if node else None, len(members[node]), len(children[node]),
+                     leaves[node], saved[node], hashlib.sha256(ends.encode()).hexdigest()))
+    return sorted(rows)
