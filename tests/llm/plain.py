@@ -1,6 +1,7 @@
 """Plain-Python versions of what the operators compute, for small tables."""
 
 import hashlib
+import heapq
 import re
 from collections import Counter, defaultdict
 
@@ -87,3 +88,48 @@ def trie(conversations):
         rows.append((members[node][0], len(node), members[node[:-1]][0] if node else None, len(members[node]), len(children[node]),
                      leaves[node], saved[node], hashlib.sha256(ends.encode()).hexdigest()))
     return sorted(rows)
+
+
+def cheapest_repair(turns):
+    """Cost, audit and result for ``[(role, fault), ...]``, by trying edits turn by turn.
+
+    Follows the cheapest (cost, audit) to each state; audits of equal length at one state compare letter by letter.
+    """
+    following = {"": "u", "s": "u", "u": "a", "a": "u"}
+    best, names = None, {"u": "user", "a": "assistant"}
+    queue = [(0, "", "", 0, ())]
+    done = {}
+    while queue:
+        cost, audit, state, at, result = heapq.heappop(queue)
+        if best and cost > best[0]:
+            break
+        if done.setdefault((state, at, cost), audit) < audit:
+            continue
+        if at == len(turns) and state in ("", "a") and (best is None or (cost, audit) < best[:2]):
+            best = cost, audit, result
+        after = following[state]
+        heapq.heappush(queue, (cost + 2, audit + "I", after, at, (*result, (None, names[after]))))
+        if at < len(turns):
+            role, fault = turns[at]
+            heapq.heappush(queue, (cost + 3, audit + "D", state, at + 1, result))
+            if fault in (None, "truncated"):
+                late = int(fault == "truncated")
+                heapq.heappush(queue, (cost + 2 + late, audit + "R", after, at + 1, (*result, (at, names[after]))))
+                if role[:1] == after or (role[:1] == "s" and state == ""):
+                    heapq.heappush(queue, (cost + late, audit + "K", role[:1], at + 1, (*result, (at, role))))
+    return best
+
+
+def repaired(rows):
+    """The report and repaired lines of ``[(turn, role, text), ...]`` in order."""
+    faults, seen = [], set()
+    for _, role, text in rows:
+        bare = text.strip(" \t\n\x0b\x0c\r")
+        faults.append("blank" if not bare else "duplicate" if (role, text) in seen else None if bare[-1] in ".!?" else "truncated")
+        seen.add((role, text))
+    cost, audit, result = cheapest_repair([(r[1], f) for r, f in zip(rows, faults)])
+    numbers = [t for t, _, _ in rows if t is not None]
+    gaps = max(numbers) - min(numbers) + 1 - len(set(numbers)) if numbers else 0
+    illegal = sum(a[1][:1] + b[1][:1] not in ("su", "ua", "au") for a, b in zip(rows, rows[1:]))
+    lines = "\n".join(f"{role}:{'' if at is None else rows[at][2]}" for at, role in result)
+    return gaps, *(faults.count(f) for f in ("blank", "duplicate", "truncated")), illegal, cost, audit, hashlib.sha256(lines.encode()).hexdigest()
