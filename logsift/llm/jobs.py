@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.llm import language, licenses, mixing, near_duplicates, near_vectors, packing, quality, repeats, secrets, warc
+from logsift.llm import language, licenses, mixing, near_duplicates, near_vectors, nearest, packing, quality, repeats, secrets, warc
 from logsift.llm.tables import expand, read
 from logsift.session import stored, work_dir
 
@@ -96,3 +96,9 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     return rest.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest others of every fiftieth vector."""
+    vectors = read(spark, root, "embeddings")
+    return nearest.nearest(vectors, vectors.where("vec_id % 50 = 0"))

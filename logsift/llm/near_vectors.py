@@ -210,7 +210,7 @@ def _link(cosine: float) -> Callable:
     return run
 
 
-def _usable(vector: Column) -> Column:
+def usable(vector: Column) -> Column:
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
@@ -219,7 +219,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for a table of ``vec_id`` and ``embedding``."""
     spark = vectors.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = vectors.where(F.col("vec_id").isNotNull()).select("vec_id", "embedding", _usable(F.col("embedding")).alias("usable"))
+    rows = vectors.where(F.col("vec_id").isNotNull()).select("vec_id", "embedding", usable(F.col("embedding")).alias("usable"))
     mark = F.struct(F.xxhash64("embedding").alias("a"), F.xxhash64(F.lit(1), "embedding").alias("b"))
     rows = rows.withColumn("mark", F.when(F.col("usable"), mark))
     kinds = rows.where("usable").groupBy("mark").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("embedding").alias("embedding"))
