@@ -33,6 +33,7 @@ from logsift.session import stored
 RUN = 5
 BANDS, ROWS = 25, 5
 SLOTS = BANDS * ROWS
+PART = 1 << 16  # runs whose processes are followed at once
 BLOCK = 1000  # documents of a large candidate group that are compared with as many others at once
 
 _SKETCH = "struct<n_runs: long, print: struct<a: long, b: long>, bands: array<long>>"
@@ -68,22 +69,28 @@ def counted(text: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def signatures(text: np.ndarray, hashes: np.ndarray, weights: np.ndarray, texts: int, slots: int = SLOTS) -> np.ndarray:
-    """Earliest points, one row per text; infinite for texts without runs.
+    """Earliest points, one row per text; infinite for texts without runs."""
+    best = np.full(texts * slots, np.inf)
+    for at in range(0, len(text), PART):
+        part = slice(at, at + PART)
+        _earliest(text[part], hashes[part], weights[part], best, slots)
+    return best.reshape(texts, slots)
+
+
+def _earliest(text: np.ndarray, hashes: np.ndarray, weights: np.ndarray, best: np.ndarray, slots: int) -> None:
+    """Lower ``best`` to the first points of some more runs.
 
     A node is an interval of levels with a time from which its process goes on. Its next
     point falls on a random level and slot; then each half of the interval goes on alone.
     """
-    best = np.full(texts * slots, np.inf)
     nodes = []
     low, size = 0, 1
     while (inside := np.flatnonzero(weights > low)).size:
         n = len(inside)
         nodes.append((text[inside], W.mix(hashes[inside] + np.uint64(low)), np.full(n, low), np.full(n, size), np.zeros(n), weights[inside]))
         low, size = low + size, max(low + size, 1)
-    if not nodes:
-        return best.reshape(texts, slots)
     doc, seed, low, size, time, weight = (np.concatenate(c) for c in zip(*nodes, strict=True))
-    latest = np.full(texts, np.inf)
+    latest = best.reshape(-1, slots).max(1)
     while len(doc):
         draw = W.mix(seed + np.uint64(0x9E3779B97F4A7C15))
         time = time - np.log(((draw >> np.uint64(11)).astype(float) + 1) * 2.0**-53) / size
@@ -94,7 +101,7 @@ def signatures(text: np.ndarray, hashes: np.ndarray, weights: np.ndarray, texts:
         own = level < weight
         np.minimum.at(best, doc[own] * slots + (place[own] % np.uint64(slots)).astype(np.int64), time[own])
         active = np.unique(doc)
-        latest[active] = best.reshape(texts, slots)[active].max(1)
+        latest[active] = best.reshape(-1, slots)[active].max(1)
         seed = W.mix(place)
         wide = np.flatnonzero(size > 1)
         half = np.maximum(size // 2, 1)
@@ -102,7 +109,6 @@ def signatures(text: np.ndarray, hashes: np.ndarray, weights: np.ndarray, texts:
         doc, time, weight = (np.concatenate([c, c[upper]]) for c in (doc, time, weight))
         seed = np.concatenate([seed, W.mix(seed[upper] + np.uint64(1))])
         low, size = np.concatenate([low, low[upper] + half[upper]]), np.concatenate([half, half[upper]])
-    return best.reshape(texts, slots)
 
 
 def _sums(text: np.ndarray, values: np.ndarray, texts: int) -> np.ndarray:
@@ -128,12 +134,12 @@ def _sketch_slice(part: W.Slice) -> list[pa.Array]:
 
 
 def _sketch(texts: pa.Array) -> pa.Array:
-    parts = [_sketch_slice(p) for p in W.slices(texts, 4 << 20)] or [_sketch_slice(W.Slice(0, np.zeros(1, np.int64), np.zeros(0, np.uint8)))]
+    parts = [_sketch_slice(p) for p in W.slices(texts)] or [_sketch_slice(W.Slice(0, np.zeros(1, np.int64), np.zeros(0, np.uint8)))]
     return pa.StructArray.from_arrays([pa.concat_arrays(c) for c in zip(*parts, strict=True)], ["n_runs", "print", "bands"])
 
 
 def _group_runs(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    for part in W.slices(pa.array(texts, pa.large_string()), 4 << 20):
+    for part in W.slices(pa.array(texts, pa.large_string())):
         text, hashes, weights = counted(*word_runs(part))
         yield text + part.first, hashes, weights
 
