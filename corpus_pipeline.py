@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from logsift.llm import language, mixing, near_duplicates, packing, secrets
 from logsift.llm.tables import read
-from logsift.session import stored
+from logsift.session import configure, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop texts whose language can't be told: no letters, or a narrow margin."""
+    configure(spark)
     found = language.language(F.col("text"), language.learn(docs))
     return docs.withColumn("_language", found).where("_language.sure").drop("_language")
 
@@ -26,12 +27,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
     Of rows that share a ``doc_id`` one stays; rows without one stay as they are.
     """
+    configure(spark)
     kept = stored(near_duplicates.near_duplicates(docs).where("kept").select("doc_id"), "pipeline-kept")
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where(F.col("doc_id").isNull()))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace passwords, access identifiers and keys by their kind."""
+    configure(spark)
     docs = docs.withColumn("text", secrets.mask_secrets(F.col("text")))
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
 
@@ -43,6 +46,7 @@ def balance_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every document, placed in sequences of 1024."""
+    configure(spark)
     return packing.pack(stored(packing.tokenize(docs.select("doc_id", "text")), "pipeline-pieces"))
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC times, AQE re-planning, last-wins duplicate
 # JSON keys (as most JSON readers behave), sessions merged before their shuffle,
-# and streaming state on disk, since it grows with the number of keys.
+# streaming state on disk, since it grows with the number of keys, and small batches
+# for Python functions, since a row may be a long text.
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +19,7 @@ SESSION_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.sessionWindow.merge.sessions.in.local.partition": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
