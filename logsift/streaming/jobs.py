@@ -95,10 +95,10 @@ def publish_logs(spark: SparkSession, logs: dict[str, str], out: str, start: str
     ``logs`` maps a source (``bash``, ``auditd``, ``journal``) to a glob of its files.
     Their appended lines are merged, normalized, encoded and added to the message table
     ``out``/messages, partitioned by first topic level.  Progress is kept in
-    ``out``/checkpoint: a restarted job goes on where it stopped.  ``to_envelopes`` turns
+    ``out``/checkpoint and ``out``/followed: a restarted job goes on where it stopped.  ``to_envelopes`` turns
     followed lines into envelopes, for collectors that put fields of their own before a line.
     """
-    followed = reduce(DataFrame.unionByName, (follow_growing_logs(spark, glob, source, start) for source, glob in logs.items()))
+    followed = reduce(DataFrame.unionByName, (follow_growing_logs(spark, glob, source, f"{out}/followed/{source}", start) for source, glob in logs.items()))
     messages = envelope_messages(to_envelopes(followed))
     return run_to_files(messages, f"{out}/messages", f"{out}/checkpoint", trigger=trigger or {"processingTime": "1 second"})
 

@@ -36,7 +36,7 @@ def test_each_appended_line_once_across_restarts_and_truncation(spark, tmp_path)
     one, two = f"{logs}/h/.bash_history", f"{logs}/k/.bash_history"
 
     def run():
-        stream = follow_growing_logs(spark, f"{logs}/*/.bash_history", "bash")
+        stream = follow_growing_logs(spark, f"{logs}/*/.bash_history", "bash", str(tmp_path / "progress"))
         query = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).start(out)
         query.processAllAvailable()
         query.stop()
@@ -62,6 +62,96 @@ def test_each_appended_line_once_across_restarts_and_truncation(spark, tmp_path)
     assert seen() == sorted(["", " new file \r", "a whole line", "half é end", "after truncation"] + ["longer than everything before it was"] * 2)
 
 
+def _start(spark, pattern, folder, **limits):
+    """Follow into ``folder``, noting the batch of each line; returns the running query."""
+    stream = follow_growing_logs(spark, pattern, "auditd", f"{folder}/progress", **limits)
+    writer = stream.writeStream.foreachBatch(lambda rows, n: rows.write.mode("overwrite").parquet(f"{folder}/out/batch={n}"))
+    return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
+
+
+def _follow(spark, pattern, folder, **limits):
+    query = _start(spark, pattern, folder, **limits)
+    query.processAllAvailable()
+    query.stop()
+    return spark.read.schema("value string, batch int").parquet(f"{folder}/out").collect()
+
+
+def _rotate(log):
+    for n in range(9, 0, -1):
+        if os.path.exists(f"{log}.{n}"):
+            os.rename(f"{log}.{n}", f"{log}.{n + 1}")
+    os.rename(log, f"{log}.1")
+
+
+@pytest.mark.parametrize("glob", ["audit.log", "audit.log*"])
+def test_rotated_files_are_read_to_their_end(spark, tmp_path, glob):
+    log = str(tmp_path / "h" / "audit.log")
+    lines = [f"type=SYSCALL msg=audit({i}): made up" for i in range(1000)]
+
+    def add(start, stop):
+        _append(log, "".join(f"{line}\n" for line in lines[start:stop]).encode())
+
+    def follow():
+        return sorted(r["value"] for r in _follow(spark, f"{tmp_path}/*/{glob}", tmp_path, max_lines=150))
+
+    add(0, 50)
+    _rotate(log)
+    add(50, 100)
+    assert follow() == []
+    add(100, 200)
+    assert follow() == sorted(lines[100:200])
+    add(200, 300)
+    _rotate(log)
+    add(300, 600)
+    _rotate(log)
+    add(600, 1000)
+    with open(f"{log}.3.gz", "wb") as packed:
+        packed.write(b"compressed\n")
+    assert follow() == sorted(lines[100:])
+    _rotate(log)
+    assert follow() == sorted(lines[100:])
+    rows = _follow(spark, f"{tmp_path}/*/{glob}", tmp_path, max_lines=150)
+    batches = [sum(r["batch"] == b for r in rows) for b in {r["batch"] for r in rows}]
+    assert max(batches) <= 150 and len(batches) >= 6
+
+
+def test_a_file_emptied_while_the_job_runs_is_read_again(spark, tmp_path):
+    log = str(tmp_path / "h" / "log")
+    _append(log, b"")
+    query = _start(spark, f"{tmp_path}/h/log", tmp_path)
+    query.processAllAvailable()
+    contents = [b"first line\nsecond 1\n", b"first line\nsecond 2\n", b"first line\nsecond 3\nthird\n"]
+    for content in contents:  # the same size, then the same first line and longer
+        _append(log, content, "wb")
+        query.processAllAvailable()  # may end with a look from before the file changed
+        query.processAllAvailable()
+    query.stop()
+    rows = spark.read.schema("value string, batch int").parquet(f"{tmp_path}/out").collect()
+    assert sorted(r["value"] for r in rows) == sorted(b"".join(contents).decode().split("\n")[:-1])
+
+
+def test_a_copied_and_emptied_file_brings_each_line_once(spark, tmp_path):
+    log = str(tmp_path / "h" / "audit.log")
+    _append(log, b"")
+    _follow(spark, log, tmp_path)
+    old = [f"old line {i} " + "x" * 90 for i in range(40)]
+    _append(log, "".join(f"{line}\n" for line in old).encode())
+    _follow(spark, log, tmp_path)
+    with open(log, "rb") as f:
+        _append(f"{log}.1", f.read())
+    _follow(spark, log, tmp_path)
+    _append(log, b"new\n", "wb")
+    assert sorted(r["value"] for r in _follow(spark, log, tmp_path)) == sorted([*old, "new"])
+
+
+def test_lines_longer_than_a_batch_stay_whole(spark, tmp_path):
+    log = str(tmp_path / "log")
+    _append(log, b"")
+    _follow(spark, log, tmp_path, max_bytes=64)
+    _append(log, b"a" * 200 + b"\n\nb\n" + "\u00e9".encode() * 50 + b"\n")
+    assert sorted(r["value"] for r in _follow(spark, log, tmp_path, max_bytes=64)) == ["", "a" * 200, "b", "\u00e9" * 50]
+
+
 class _Client:
     """Writes what it accepts to a file; refuses or disconnects on some first attempts."""
 
