@@ -5,10 +5,11 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.operators.formats import json_object, variant_text, variant_type
+from logsift.session import stored
 
 # Tags, in topic order, per measurement; a null tag drops its level.
 TOPIC_TAGS: Mapping[str, Sequence[str]] = {
@@ -104,3 +105,57 @@ def subscribe(df: DataFrame, topic_filters: Sequence[str] = ("host/#",), col: st
         cond = F.col(col).rlike(topic_filter_regex(f))
         expr = F.when(cond, F.lit(f)) if expr is None else expr.when(cond, F.lit(f))
     return df.withColumn("filter", expr).filter(F.col("filter").isNotNull())
+
+
+def _level_paths(levels: Column) -> Column:
+    """Every beginning of a list of levels, as one text each, from none to all."""
+    marked = F.transform(levels, lambda v: F.concat(F.lit("/"), v))
+    return F.transform(F.sequence(F.lit(0), F.size(levels)), lambda n: F.array_join(F.slice(marked, 1, n), ""))
+
+
+def match_filters(topics: DataFrame, filters: DataFrame) -> DataFrame:
+    """``(topic, filter)`` for every topic and every topic filter that selects it, by the rules of ``subscribe``.
+
+    The filters form a tree by their levels, and topics descend it level by level, to the next level's name
+    and to ``+``. So a topic meets only filters that begin like it, however many there are. Filters
+    with ``#`` before their end select nothing.
+    """
+    levels = F.split("filter", "/")
+    rest = F.element_at(levels, -1) == "#"
+    tree = filters.select("filter").distinct().withColumn("rest", rest).withColumn("levels", F.when(rest, F.slice(levels, 1, F.size(levels) - 1)).otherwise(levels))
+    tree = tree.where(~F.array_contains("levels", "#")).withColumn("paths", _level_paths(F.col("levels")))
+    whole = F.col("path") == F.element_at("paths", -1)
+    tree = tree.withColumn("path", F.explode("paths")).groupBy("path").agg(
+        F.max(F.when(whole & ~F.col("rest"), F.col("filter"))).alias("here"), F.max(F.when(whole & F.col("rest"), F.col("filter"))).alias("below"))
+    tree = stored(tree, "filter-tree")
+    depth = tree.agg(F.max(F.length("path") - F.length(F.translate("path", "/", "")))).first()[0] or 0
+
+    reached = topics.select("topic").distinct().withColumns({"levels": F.split("topic", "/"), "path": F.lit("")})
+    found = None
+    for level in range(depth + 1):
+        reached = stored(reached.join(tree, "path"), "filter-matches")
+        ends = F.when(F.size("levels") == level, F.col("here"))
+        here = reached.select("topic", F.explode(F.array_compact(F.array(ends, "below"))).alias("filter"))
+        found = here if found is None else found.unionByName(here)
+        names = F.array_distinct(F.array(F.col("levels")[level], F.lit("+")))
+        reached = reached.where(F.size("levels") > level).select("topic", "levels", F.explode(F.transform(names, lambda n: F.concat("path", F.lit("/"), n))).alias("path"))
+    return found
+
+
+def filter_traffic(messages: DataFrame, filters: DataFrame) -> DataFrame:
+    """How many topics and messages each filter selects, and when the last arrived; unused filters stay.
+
+    ``messages`` has ``msg_id, topic, received_at``. Redelivered copies count once, also in the rare
+    case that they differ in topic.
+    """
+    sent = messages.groupBy("msg_id", "topic").agg(F.max("received_at").alias("last_at"))
+    topics_of = F.count(F.lit(1)).over(Window.partitionBy("msg_id"))
+    sent = stored(sent.withColumn("single", topics_of == 1), "filter-messages")
+    topics = sent.groupBy("topic").agg(F.count_if("single").alias("messages"), F.max("last_at").alias("last_at"))
+    matches = stored(match_filters(topics, filters), "filter-topics")
+    totals = matches.join(topics, "topic").groupBy("filter").agg(
+        F.count(F.lit(1)).alias("topics"), F.sum("messages").alias("single"), F.max("last_at").alias("last_at"))
+    several = matches.join(sent.where("not single"), "topic").groupBy("filter").agg(F.count_distinct("msg_id").alias("several"))
+    rows = filters.select("filter").distinct().join(totals, "filter", "left").join(several, "filter", "left")
+    numbers = F.coalesce("single", F.lit(0)) + F.coalesce("several", F.lit(0))
+    return rows.select("filter", F.coalesce("topics", F.lit(0)).alias("topics"), numbers.alias("messages"), "last_at")

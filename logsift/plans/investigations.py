@@ -9,6 +9,8 @@ have equal text).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from logsift.functions.components import connected_components
 from logsift.functions.text import WS, first_match, strip
 from logsift.functions.windows import nearest_row, rows_around
 from logsift.operators import audit, shell
+from logsift.operators.indicators import clean_indicators, find_indicators
 from logsift.plans import base
 from logsift.plans.reports import ACCOUNT_CHANGE_TYPES, assemble_audit_events
 from logsift.session import stored
@@ -245,3 +248,21 @@ def persistence_changes(spark: SparkSession, root: str) -> DataFrame:
         "first_touched": F.min(F.when(path.isNotNull(), F.col("at"))).over(near)})
     return rows.where("line_id is not null").select(
         "line_id", "mechanism", "host", "command", F.col("at").alias("command_at"), "records", "paths", "first_touched")
+
+
+# ------------------------------------------------------------- threat hunting
+
+def indicator_sightings(spark: SparkSession, root: str) -> DataFrame:
+    """Which known bad addresses, download hosts and attack commands occur anywhere in the merged stream?"""
+    commands = base.shell_records(read_table(spark, root, "linked_shell_lines"))
+    url_host = F.regexp_extract("url", r"://([^/:]*)", 1)
+    known = [
+        read_table(spark, root, "ip_reputation").select(strip(F.col("ip")).alias("indicator")),
+        commands.where(url_host.contains(".")).select(strip(url_host).alias("indicator")),
+        commands.where("severity = 'critical'").select(strip(F.col("command")).alias("indicator"))]
+    known = stored(clean_indicators(reduce(DataFrame.unionByName, known)), "indicators")
+    found = find_indicators(read_table(spark, root, "envelopes").select("host", "enqueued_at", "message"), "message", known)
+    by_host = found.groupBy("indicator", "host").agg(
+        F.count(F.lit(1)).alias("envelopes"), F.min("enqueued_at").alias("first_at"), F.max("enqueued_at").alias("last_at"))
+    return by_host.groupBy("indicator").agg(
+        F.sum("envelopes").alias("envelopes"), F.count("host").alias("hosts"), F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))

@@ -30,6 +30,7 @@ from logsift.session import work_dir
 from logsift.sinks.changelog import Changelog
 from logsift.sinks.tables import first_level, read_back
 from logsift.sources.tables import stream_table
+from logsift.streaming.coverage import FILE, file_coverage
 from logsift.streaming.growing import follow_growing_logs
 
 IDENTITY = ["host", "origin", "byte_offset"]
@@ -195,3 +196,14 @@ def audit_event_stream_assembly(spark: SparkSession, root: str, out: str | None
     log = Changelog(f"{path}/events", keys, events)
     _finish(run_to_changelog(events, log, f"{path}/checkpoint"))
     return log.read(spark).select(*keys, "n_records", "record_types", "exe", "args")
+
+
+def collection_progress(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Up to which byte was each log file read without a gap, day by day?"""
+    path = out or work_dir(spark, "collection_progress")
+    tables = {"bash": "shell_lines", "auditd": "audit_lines", "journal": "journal_lines"}
+    lines = reduce(DataFrame.unionByName, (stream_table(spark, root, table).withColumn("source", F.lit(source)) for source, table in tables.items()))
+    days = file_coverage(spark, lines)
+    log = Changelog(f"{path}/days", [*FILE, "day"], days)
+    _finish(run_to_changelog(days, log, f"{path}/checkpoint"))
+    return log.read(spark)
