@@ -50,13 +50,42 @@ def test_phrases_match_plain_python(odd_documents, no_documents):
 
 
 def test_notices_with_changes_are_found_once_most_is_there(spark):
-    mit = licenses.NOTICES[7][1]
+    mit = next(text for label, text in licenses.TEXTS if label == "mit")
     words = mit.split()
     texts = [f"x {mit} y {mit}", " ".join([*words[:9], "and", *words[9:]]), " ".join(words[:6]), " ".join(reversed(words))]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {r.doc_id: r.labels for r in licenses.find_licenses(rows).collect()} == {0: ["mit"], 1: ["mit"], 2: [], 3: []}
 
 
+USUAL = {
+    "Licensed under the MIT License": "mit",
+    "licensed under the terms of the MIT license.": "mit",
+    "SPDX-License-Identifier: MIT": "mit",
+    "Licensed under the Apache License 2.0": "apache-2.0",
+    """Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted,
+    provided that the above copyright notice appears.""": "isc",
+    "Permission is hereby granted, free of charge, to any person getting a copy of this software and files": "mit",
+    "Redistribution and use in source and binary forms, with or without changes, are permitted provided that": "bsd",
+    """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as
+    published by the Free Software Foundation, either version 3 of the License""": "gpl",
+}
+PROSE = ["Released under the same license as before.", "We use and copy this software with or without a permission to modify it.",
+         "Licensed under the Apache License, version 1.1", "The public domain is free, and this is software."]
+
+
+def test_usual_wordings_get_their_labels_and_prose_gets_none(spark):
+    texts = [*USUAL, *PROSE, *(f"{'word ' * 50}{t} {'and so on ' * 50}" for t in USUAL)]
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    labels = [r.labels for r in sorted(found)]
+    assert labels == [[label] for label in USUAL.values()] + [[] for _ in PROSE] + [[label] for label in USUAL.values()]
+
+
+def test_each_sentence_survives_any_single_change(spark):
+    rows = [(n, " ".join([*words[:i], "changed", *words[i + 1 :]])) for n, (_, text) in enumerate(licenses.TEXTS) for words in [text.split()] for i in range(len(words))]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(licenses.TEXTS[r.doc_id][0] in r.labels for r in found) and len(found) == len(rows)
+
+
 def test_secret_patterns():
     # The credentials below are made up for this test.
     key = "abcdefghij0123456789ABCDEFGHIJ0123456789"
