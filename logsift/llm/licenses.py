@@ -183,7 +183,7 @@ def _notices(rows: DataFrame, scanned: DataFrame) -> DataFrame:
         .where(F.col("votes") >= VOTES * F.col("size"))
         .groupBy("key").agg(F.collect_list(F.struct("notice", "low", "high")).alias("spans"))
     )
-    texts = rows.select("key", "text").dropDuplicates(["key"]).join(spans, "key")
+    texts = rows.select("key", "text").join(stored(spans, "license-spans"), "key").dropDuplicates(["key"])
     confirmed = texts.select("key", arrow_column(_confirm, "array<struct<label: string, share: double>>", F.struct("text", "spans")).alias("found"))
     return confirmed.select("key", F.col("found.label").alias("found"), F.array_max("found.share").alias("coverage"))
 
