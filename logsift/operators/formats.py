@@ -186,7 +186,7 @@ def _unescape_token(v: Column) -> Column:
     return F.regexp_replace(v, r"(?s)\\([,= ])", "$1")
 
 
-def _field_text(v: Column) -> Column:
+def field_text(v: Column) -> Column:
     """Field value as map text: strings unquoted and unescaped, integers without suffix."""
     is_str = v.startswith('"')
     inner = F.regexp_replace(F.substring(v, F.lit(2), F.length(v) - F.lit(2)), r'(?s)\\(["\\])', "$1")
@@ -232,13 +232,14 @@ def _lp_parts(line: Column) -> tuple[Column, Column, Column, Column, Column]:
     return ok, part(0), part(1), part(2), part(3)
 
 
-def decode_line_protocol(df: DataFrame, col: str = "line") -> DataFrame:
+def decode_line_protocol(df: DataFrame, col: str = "line", verbatim: bool = False) -> DataFrame:
     """Parse line protocol into ``measurement``, ``tags``, ``fields``, ``time_ns``.
 
     Blank and ``#`` lines are skipped.  ``malformed`` is true when the line
     breaks the grammar; then ``measurement``, ``tags`` and ``fields`` are null.
     Map values are text: strings unquoted and unescaped, integers without
-    their ``i``.  One trailing LF is removed first.
+    their ``i``; ``verbatim`` leaves field values as written, which tells their
+    types.  One trailing LF is removed first.
     """
     work, parsed = "__lp", "__parts"
     out = df.filter(~is_lp_blank_or_comment(F.col(col))).withColumn(
@@ -254,7 +255,7 @@ def decode_line_protocol(df: DataFrame, col: str = "line") -> DataFrame:
     f_keys = F.transform(F.call_function("regexp_extract_all", p["fields"], F.lit(_FIELD_PAIR), F.lit(1)),
                          _unescape_token)
     f_vals = F.transform(F.call_function("regexp_extract_all", p["fields"], F.lit(_FIELD_PAIR), F.lit(2)),
-                         _field_text)
+                         (lambda v: v) if verbatim else field_text)
     good = p["ok"]
     return out.withColumns({
         "malformed": ~good,
