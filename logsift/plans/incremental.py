@@ -24,7 +24,7 @@ def earliest_per_identity(df: DataFrame) -> DataFrame:
 
 def identity_table(path: str) -> SnapshotTable:
     """The event table keyed by line identity, keeping each identity's earliest read."""
-    return SnapshotTable(path, earliest_per_identity, IDENTITY, ["ingest_ts", "line_id"])
+    return SnapshotTable(path, earliest_per_identity, IDENTITY, ["ingest_ts", "line_id"], "byte_offset")
 
 
 def landed_events(lines: dict[str, DataFrame]) -> DataFrame:

@@ -11,6 +11,10 @@ part from ``base`` to the latest committed version.
 * A merge that would replace stored rows writes a full new snapshot part
   and moves ``base`` to it.
 
+Each part notes which range of one key it holds for every value of the others (for log lines:
+which bytes of which files), and a merge opens only parts whose ranges meet its own keys.
+Log files grow, so new lines meet none and lines read again meet the part that holds them.
+
 A merge that dies before its commit record leaves the table unchanged;
 replaying a batch adds nothing, since its keys are already stored.
 """
@@ -23,14 +27,18 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from logsift.session import stored
+
 
 class SnapshotTable:
     def __init__(self, path: str, collapse: Callable[[DataFrame], DataFrame], keys: Sequence[str],
-                 order: Sequence[str]):
+                 order: Sequence[str], ranged: str):
         self.path = path.rstrip("/")
         self.collapse = collapse
         self.keys = list(keys)
         self.order = list(order)
+        self.ranged = ranged
+        self.others = [k for k in self.keys if k != ranged]
 
     def _commits(self) -> str:
         return f"{self.path}/_commits"
@@ -56,6 +64,21 @@ class SnapshotTable:
             return None
         return spark.read.parquet(*[self._part(v) for v in range(h[1], h[0] + 1)])
 
+    def _write(self, spark: SparkSession, rows: DataFrame, version: int) -> None:
+        """Write one part, then the key ranges it holds."""
+        rows.write.mode("overwrite").parquet(self._part(version))
+        held = spark.read.schema(rows.schema).parquet(self._part(version))
+        ranges = held.groupBy(*self.others).agg(F.min(self.ranged).alias("__from"), F.max(self.ranged).alias("__to"))
+        ranges.withColumn("__version", F.lit(version)).write.mode("overwrite").parquet(f"{self._part(version)}/_ranges")
+
+    def parts_meeting(self, spark: SparkSession, rows: DataFrame) -> list[int]:
+        """The parts that may hold keys of ``rows``."""
+        latest, base = self.head(spark)
+        ranges = spark.read.parquet(*(f"{self._part(v)}/_ranges" for v in range(base, latest + 1)))
+        key = F.col(self.ranged)
+        met = rows.select(*self.keys).join(ranges, self.others).where(key.between(F.col("__from"), F.col("__to")))
+        return sorted(r["__version"] for r in met.select("__version").distinct().collect())
+
     def _commit(self, spark: SparkSession, version: int, base: int) -> None:
         spark.createDataFrame([(version, base)], "version long, base long").write.mode("append").parquet(
             self._commits())
@@ -63,22 +86,24 @@ class SnapshotTable:
     def merge(self, spark: SparkSession, batch: DataFrame) -> int:
         """Fold ``batch`` into the table; returns the new version number."""
         h = self.head(spark)
-        fresh = self.collapse(batch)
+        fresh = stored(self.collapse(batch), "merge-batch")
         if h is None:
-            fresh.write.mode("overwrite").parquet(self._part(0))
+            self._write(spark, fresh, 0)
             self._commit(spark, 0, 0)
             return 0
         version, base = h
         current = self.read(spark)
         nxt = version + 1
         # One pass inserts the rows with new keys and notes whether any row belongs before a stored one.
-        stored = current.select(*self.keys, F.struct(*self.order).alias("__stored"))
-        joined = fresh.withColumn("__new", F.struct(*self.order)).join(stored, self.keys, "left")
+        parts = [self._part(v) for v in self.parts_meeting(spark, fresh)]
+        met = spark.read.schema(current.schema).parquet(*parts) if parts else current.limit(0)
+        old = met.select(*self.keys, F.struct(*self.order).alias("__stored"))
+        joined = fresh.withColumn("__new", F.struct(*self.order)).join(old, self.keys, "left")
         seen = Observation()
         joined = joined.observe(seen, F.count_if(F.col("__new") < F.col("__stored")).alias("earlier"))
-        joined.filter(F.col("__stored").isNull()).select(*current.columns).write.mode("overwrite").parquet(self._part(nxt))
+        self._write(spark, joined.filter(F.col("__stored").isNull()).select(*current.columns), nxt)
         if seen.get["earlier"]:
-            self.collapse(current.unionByName(fresh.select(*current.columns))).write.mode("overwrite").parquet(self._part(nxt))
+            self._write(spark, self.collapse(current.unionByName(fresh.select(*current.columns))), nxt)
             base = nxt
         self._commit(spark, nxt, base)
         return nxt

@@ -73,3 +73,20 @@ def test_process_ancestry_tells_reused_pids_apart(spark):
         ("h", 1, "init"): [0], ("h", 10, "sshd"): [1, 0], ("h", 20, "bash"): [10, 1, 0], ("h", 30, "a.out"): [20, 10, 1, 0], ("h", 20, "cron"): [1, 0],
         ("h", 31, "sh"): [20, 1, 0], ("h", 10, "nc"): [31, 20, 1, 0], ("h", 40, "id"): [10, 31, 20, 1, 0], ("h", 7, "x"): [8], ("h", 8, "y"): [7, 8],
         ("other", 10, "sshd"): [1]}
+
+
+def test_a_merge_opens_only_parts_that_may_hold_its_lines(spark, tmp_path):
+    table = identity_table(str(tmp_path / "ranged"))
+    batches = [lines([("h", f"/home/{u}/.bash_history", 60 * b, f"id {b}") for u in "ab"], start_id=10 * b) for b in range(4)]
+    made = [[(*r[:3], r[3] + 100 * b, *r[4:]) for r in rows] for b, rows in enumerate(batches)]
+
+    def events(rows):
+        frames = {n: spark.createDataFrame(rows if n == "shell_lines" else [], LINE_SCHEMA) for n in ("shell_lines", "audit_lines", "journal_lines")}
+        return landed_events(frames)
+
+    for rows in made[:3]:
+        table.merge(spark, events(rows))
+    assert table.parts_meeting(spark, events(made[3])) == []
+    assert table.parts_meeting(spark, events([reread(made[1][0], 99, 500)])) == [1]
+    table.merge(spark, events(made[3] + [reread(made[1][0], 99, 500)]))
+    assert sorted(r["line_id"] for r in table.read(spark).collect()) == sorted(r[0] for rows in made for r in rows)
