@@ -25,6 +25,7 @@ from logsift.session import stored
 from logsift.sources.tables import read_table
 
 ACCEPTED_LOGIN = rf"Accepted [^{WS}]+ for ([^{WS}]+) from ([^{WS}]+)"
+ADDRESS = r"(?<![0-9.])([0-9]+(?:\.[0-9]+){3})(?![0-9.])"
 DAY = 86_400
 MATCH_SECONDS = 300
 
@@ -98,8 +99,8 @@ def account_changes_with_commands(spark: SparkSession, root: str) -> DataFrame:
 
 # ----------------------------------------------------------------- sessions
 
-def intrusion_sessions(spark: SparkSession, root: str) -> DataFrame:
-    """Who logged in over SSH, from where, and which programs did that very session run?
+def _sessions(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """SSH logins with their user and source address, and every program run with its session.
 
     Audit login records number the sessions; the journal names user and address.
     The two share the process id of the SSH daemon, which hosts reuse over time,
@@ -118,12 +119,18 @@ def intrusion_sessions(spark: SparkSession, root: str) -> DataFrame:
     known = nearest_row(sessions, logins, ["host", "pid"], "at", ["line_id", "user", "src_ip"], 3 * DAY, bucket_seconds=DAY)
 
     ran = rows_around(_executions(spark, root), sessions, ["host", "ses"], "at", ["line_id"], DAY).where("earlier is not null")
-    ran = ran.groupBy(F.col("earlier.line_id").alias("line_id")).agg(
+    known = known.where("nearest is not null").select("line_id", "host", "ses", F.col("at").alias("login_at"), "nearest.user", "nearest.src_ip")
+    return known, ran.select(F.col("earlier.line_id").alias("line_id"), "at", "serial", "origin", "args")
+
+
+def intrusion_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Who logged in over SSH, from where, and which programs did that very session run?"""
+    sessions, ran = _sessions(spark, root)
+    ran = ran.groupBy("line_id").agg(
         F.array_sort(F.collect_list(F.struct("at", "serial", "origin", "args"))).alias("ran"), F.max("at").alias("last_at"))
     commands = F.coalesce(F.col("ran.args"), F.array().cast("array<string>"))
-    return known.where("nearest is not null").join(ran, "line_id", "left").select(
-        "line_id", "host", "ses", F.col("at").alias("login_at"), "nearest.user", "nearest.src_ip",
-        F.size(commands).cast("bigint").alias("n_commands"), commands.alias("commands"), "last_at")
+    return sessions.join(ran, "line_id", "left").select(
+        *sessions.columns, F.size(commands).cast("bigint").alias("n_commands"), commands.alias("commands"), "last_at")
 
 
 def attack_campaigns(spark: SparkSession, root: str) -> DataFrame:
@@ -161,7 +168,7 @@ def lateral_movement(spark: SparkSession, root: str) -> DataFrame:
     nearest is taken.  Commands without one stay, with nulls.
     """
     owners = read_table(spark, root, "host_addresses")
-    addresses = F.array_distinct(F.regexp_extract_all("command", F.lit(r"(?<![0-9.])([0-9]+(?:\.[0-9]+){3})(?![0-9.])"), F.lit(1)))
+    addresses = F.array_distinct(F.regexp_extract_all("command", F.lit(ADDRESS), F.lit(1)))
     commands = _commands(spark, root, "linked_shell_lines", F.col("command").rlike(rf"^(ssh|scp)([{WS}]|\z)"))
     commands = _owners(commands.withColumn("address", F.explode(addresses)), owners, "address", "landed_at", "target_host")
     commands = commands.where("host != target_host").select(
@@ -174,6 +181,54 @@ def lateral_movement(spark: SparkSession, root: str) -> DataFrame:
         F.col("nearest.user").alias("login_user"), F.col("nearest.landed_at").alias("login_at"))
 
 
+def session_parents(sessions: DataFrame, ran: DataFrame, owners: DataFrame) -> DataFrame:
+    """``(line_id, parent_line_id)``: the session that each login was made from, if one is known.
+
+    That session began earlier, on the host that the login came from, and ran ssh or scp to the
+    new host within five minutes of the login; the command nearest in time decides.
+    """
+    span = MATCH_SECONDS * 1_000_000
+    bucket = F.floor(F.unix_micros("at") / F.lit(span))
+    hops = ran.where(F.col("args").rlike(rf"^(ssh|scp)([{WS}]|\z)")).withColumn("address", F.explode(F.array_distinct(F.regexp_extract_all("args", F.lit(ADDRESS), F.lit(1)))))
+    hops = _owners(hops, owners, "address", "at", "target_host").join(
+        sessions.select("line_id", F.col("host").alias("source_host"), F.col("login_at").alias("began_at")), "line_id")
+    hops = hops.select(F.col("line_id").alias("parent_line_id"), "source_host", "target_host", "began_at", "serial", F.col("at").alias("ran_at"), bucket.alias("bucket"))
+    logins = _owners(sessions.withColumn("at", F.col("login_at")), owners, "src_ip", "at", "source_host")
+    logins = logins.select("line_id", "source_host", F.col("host").alias("target_host"), "at", F.explode(F.array(bucket - 1, bucket, bucket + 1)).alias("bucket"))
+    apart = F.abs(F.unix_micros("at") - F.unix_micros("ran_at"))
+    pairs = logins.join(hops, ["source_host", "target_host", "bucket"]).where((apart <= span) & (F.col("began_at") < F.col("at")))
+    return pairs.groupBy("line_id").agg(F.min(F.struct(apart.alias("apart"), "serial", "parent_line_id"))["parent_line_id"].alias("parent_line_id"))
+
+
+def follow_parents(sessions: DataFrame) -> DataFrame:
+    """Add ``entry_line_id``, ``hops`` and ``path`` to sessions with a ``host`` and a ``parent_line_id`` or null.
+
+    Each round doubles the distance that every session has been followed back; those that have
+    reached their entry are set aside.
+    """
+    parent = F.col("parent_line_id")
+    state = sessions.select(
+        "line_id", parent.alias("up"), F.coalesce(parent, "line_id").alias("entry_line_id"), parent.isNotNull().cast("bigint").alias("hops"), F.array("host").alias("path"))
+    state = stored(state, "session-chains")
+    while not (open_ := state.where("up is not null")).isEmpty():
+        above = state.select(F.col("line_id").alias("up"), F.col("up").alias("next"), F.col("entry_line_id").alias("entry"), F.col("hops").alias("more"), F.col("path").alias("before"))
+        further = open_.join(above, "up").select(
+            "line_id", F.col("next").alias("up"), F.col("entry").alias("entry_line_id"), (F.col("hops") + F.col("more")).alias("hops"), F.concat("before", "path").alias("path"))
+        state = stored(state.where("up is null").unionByName(further), "session-chains")
+    return sessions.join(state.drop("up"), "line_id")
+
+
+def intruder_reach(spark: SparkSession, root: str) -> DataFrame:
+    """How far did each intruder get: every session with the chain of hosts back to where it entered the fleet."""
+    sessions, ran = _sessions(spark, root)
+    sessions = stored(sessions, "intruder_reach-sessions")
+    parents = session_parents(sessions, ran, read_table(spark, root, "host_addresses"))
+    known = stored(sessions.join(parents, "line_id", "left"), "intruder_reach-parents")
+    entries = sessions.select(F.col("line_id").alias("entry_line_id"), F.col("src_ip").alias("entry_src_ip"))
+    return follow_parents(known.drop("src_ip")).join(entries, "entry_line_id").select(
+        "line_id", "host", "login_at", "parent_line_id", "entry_line_id", "entry_src_ip", "hops", "path")
+
+
 # ------------------------------------------------------- traces of commands
 
 def _statements(commands: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 
 from logsift.functions.windows import nearest_row, rows_around
+from logsift.plans.investigations import follow_parents
 from logsift.plans import investigations
 from tests.tables import T0, lines, new_root, reread, write_table
 
@@ -72,3 +73,10 @@ def test_campaigns_join_addresses_through_chains_of_urls(spark, tmp_path):
     got = {r["campaign"]: (r["addresses"], r["urls"], r["sessions"], r["hosts"]) for r in investigations.attack_campaigns(spark, root).collect()}
     assert got == {"192.0.2.1": (["192.0.2.1", "192.0.2.2", "192.0.2.3"], ["http://a/1", "http://a/2", "http://a/3"], 5, 2),
                    "192.0.2.4": (["192.0.2.4"], ["http://a/4"], 1, 1)}
+
+
+def test_chains_of_any_length_lead_back_to_their_entry(spark):
+    rows = [(i, f"h{i % 3}", i - 1 if i % 20 else None) for i in range(60)]
+    found = follow_parents(spark.createDataFrame(rows, "line_id long, host string, parent_line_id long")).collect()
+    assert {r["line_id"]: (r["entry_line_id"], r["hops"], r["path"]) for r in found} == {
+        i: (i - i % 20, i % 20, [f"h{k % 3}" for k in range(i - i % 20, i + 1)]) for i in range(60)}
