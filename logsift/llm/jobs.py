@@ -89,15 +89,20 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     return near_vectors.near_vectors(read(spark, root, "embeddings"))
 
 
-def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
-    """What is left of each document once every passage of 400 bytes that occurs again is removed."""
-    rest = repeats.remove_repeats(read(spark, root, "documents"))
+def describe_repeats(documents: DataFrame) -> DataFrame:
+    """How much of each document was removed, in how many places, and a hash of what is left."""
+    rest = repeats.remove_repeats(documents)
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
     return rest.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document once every passage of 400 bytes that occurs again is removed."""
+    return describe_repeats(read(spark, root, "documents"))
+
+
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest others of every fiftieth vector."""
     vectors = read(spark, root, "embeddings")

@@ -4,7 +4,7 @@ Each language gets a Zstandard dictionary of raw text. A text is compressed with
 dictionary; the one that makes it smallest names the language. Where two come out nearly
 equal the answer is not trusted (``sure`` is false).
 
-Null texts and texts without letters are ``und`` with score 0.
+Null texts and texts without letters are ``und`` with score 0. Equal texts get equal answers.
 """
 
 from __future__ import annotations

@@ -5,7 +5,7 @@ forest measures how few random splits set a document's statistics apart from tho
 good documents, and labelled rows decide how unusual is too unusual.
 
 Null text counts as empty: no words, so the fixed rules reject it. Without usable
-labels nothing but the fixed rules rejects a document.
+labels nothing but the fixed rules rejects a document. Equal rows get equal results.
 """
 
 from __future__ import annotations

@@ -17,7 +17,8 @@ differ somewhere are brought together by suffix and compared string by string; t
 very common suffix are not brought together, but their strings are counted by hash.
 
 Texts are UTF-8 bytes and null is empty, so what is left of a text may begin or end inside a
-character. Strings never cross texts. Equal strings are told by 128 bits of hash.
+character. Strings never cross texts. A repeated row is
+one more text, so both lose what they share. Equal strings are told by 128 bits of hash.
 """
 
 from __future__ import annotations

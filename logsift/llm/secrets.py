@@ -7,7 +7,7 @@ reported only where the other parts of one credential stand nearby: a key within
 both an identifier and a key. Candidates are sorted by position and joined by interval,
 so a text full of them costs no more than sorting them.
 
-Null text counts as empty and has no spans.
+Null text counts as empty and has no spans. Equal texts have equal spans.
 """
 
 from __future__ import annotations

@@ -6,7 +6,7 @@ reads all records that start within its range. So one large archive is read in p
 
 Pages with equal payloads of at least ``SMALLEST_REPEAT`` bytes are stored once, as the page
 with the smallest id; the others are revisit records that refer to it. A null page has an
-empty payload.
+empty payload. Repeated rows give a record each, under the same page id.
 """
 
 from __future__ import annotations
