@@ -96,6 +96,9 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    # Streaming sources are planned by a Python process beside the driver, which gets no archives.
+    paths = [os.path.dirname(pkg_dir), *filter(None, [sc.environment.get("PYTHONPATH")])]
+    sc.environment["PYTHONPATH"] = os.pathsep.join(paths)
     out_dir = tempfile.mkdtemp(prefix="logsift-pkg-")
     archive = shutil.make_archive(os.path.join(out_dir, "logsift"), "zip",
                                   root_dir=os.path.dirname(pkg_dir), base_dir="logsift")
