@@ -23,6 +23,7 @@ def jobs() -> dict[str, Job]:
                 out[name] = fn
     from logsift.streaming import jobs as streaming
     for name in ["shell_stream_publish", "envelope_stream_run", "dashboard_event_counts", "failed_login_bursts",
-                 "attacker_first_seen", "audit_event_stream_assembly", "collection_progress"]:
+                 "attacker_first_seen", "audit_event_stream_assembly", "collection_progress",
+                 "live_break_in_alerts"]:
         out[name] = getattr(streaming, name)
     return out

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logsift.functions.components import connected_components
+from logsift.functions.sequences import common_sequences
 from logsift.functions.text import WS, first_match, strip
 from logsift.functions.windows import nearest_row, rows_around
 from logsift.operators import audit, shell
@@ -154,6 +155,21 @@ def attack_campaigns(spark: SparkSession, root: str) -> DataFrame:
         F.col("addresses")[0].alias("campaign"), "addresses", "urls", "sessions", "hosts", "first_login", "last_login")
 
 
+def attack_playbooks(spark: SparkSession, root: str, min_sessions: int = 5, min_percent: int = 2) -> DataFrame:
+    """Attackers' common playbooks: programs that many login sessions run in the same order, whatever else they run.
+
+    A playbook that only ever occurs as a piece of a longer one is left out.
+    """
+    program = F.transform("commands", lambda c: F.substring_index(F.regexp_extract(c, f"[^{WS}]+", 0), "/", -1))
+    sessions = intrusion_sessions(spark, root).select("host", "src_ip", F.filter(program, lambda p: p != "").alias("programs"))
+    sessions = stored(sessions.where(F.size("programs") > 0), "playbook-sessions")
+    common = max(min_sessions, -(-sessions.count() * min_percent // 100))
+    found = common_sequences(sessions, "programs", common).where(F.size("sequence") > 1)
+    return found.groupBy("sequence").agg(
+        F.count(F.lit(1)).alias("sessions"), F.countDistinct("host").alias("hosts"), F.countDistinct("src_ip").alias("sources")).select(
+        F.array_join("sequence", " ").alias("playbook"), F.size("sequence").cast("bigint").alias("steps"), "sessions", "hosts", "sources")
+
+
 def _owners(rows: DataFrame, owners: DataFrame, address: str, at: str, owner: str) -> DataFrame:
     """Add ``owner``: each host that has ``address`` at the time ``at``; rows without one go."""
     owners = owners.select(F.col("host").alias(owner), F.col("address").alias("__address"), "valid_from", "valid_to")

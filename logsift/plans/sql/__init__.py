@@ -1,7 +1,7 @@
 """Hand-written DuckDB SQL stating what each job returns, used to test the jobs.
 
-Each file is one query over views named after the tables.  Two shorthands
-are expanded on load: ``@WSCHARS@`` is the set of whitespace characters
+Each file is one query over views named after the tables.  Three shorthands
+are expanded on load: ``@name.sql@`` is the text of another file, ``@WSCHARS@`` is the set of whitespace characters
 that stripping removes (as a DuckDB string expression) and ``@WS@`` is the
 same set as an RE2 character-class body.
 """
@@ -9,6 +9,7 @@ same set as an RE2 character-class body.
 from __future__ import annotations
 
 import os
+import re
 
 HERE = os.path.dirname(os.path.abspath(__file__))
 
@@ -25,4 +26,5 @@ def names() -> list[str]:
 def load(name: str) -> str:
     with open(os.path.join(HERE, name + ".sql"), encoding="utf-8") as f:
         text = f.read()
+    text = re.sub(r"@(\w+)\.sql@", lambda other: load(other[1]), text)
     return text.replace("@WSCHARS@", WSCHARS).replace("@WS@", WS)

@@ -30,6 +30,7 @@ from logsift.session import work_dir
 from logsift.sinks.changelog import Changelog
 from logsift.sinks.tables import first_level, read_back
 from logsift.sources.tables import stream_table
+from logsift.streaming.alerts import break_ins, by_hour, first_copies, LINE, watched_lines
 from logsift.streaming.coverage import FILE, file_coverage
 from logsift.streaming.growing import follow_growing_logs
 
@@ -207,3 +208,32 @@ def collection_progress(spark: SparkSession, root: str, out: str | None = None)
     log = Changelog(f"{path}/days", [*FILE, "day"], days)
     _finish(run_to_changelog(days, log, f"{path}/checkpoint"))
     return log.read(spark)
+
+
+def live_break_in_alerts(spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """SSH logins after which that user ran dangerous commands on the host, and how far they got.
+
+    Late lines correct the alerts they touch; an alert that they take back disappears.
+    """
+    path = out or work_dir(spark, "live_break_in_alerts")
+    journal, shell = (stream_table(spark, root, table, max_files_per_trigger) for table in ("linked_journal_lines", "linked_shell_lines"))
+    copies = first_copies(watched_lines(journal, shell))
+    lines = Changelog(f"{path}/lines", [*LINE, "hour"], by_hour(copies))
+    logins = Changelog(f"{path}/logins", LINE, break_ins(spark.createDataFrame([], by_hour(copies).schema)))
+
+    def correct(batch: DataFrame, batch_id: int) -> None:
+        lines.write_batch(by_hour(batch), batch_id)
+        touched = lines.written(spark, batch_id).select("host", "hour").distinct()
+        first, last = touched.agg(F.min("hour"), F.max("hour")).first()
+        if first is None:
+            return
+        # A line concerns logins of its own hour and the one before; these need the lines of their hour and the next.
+        asked = touched.select("host", F.explode(F.array(F.col("hour") - 1, "hour")).alias("hour")).distinct()
+        needed = asked.select("host", F.explode(F.array("hour", F.col("hour") + 1)).alias("hour")).distinct()
+        near = lines.read(spark).where(F.col("hour").between(first - 1, last + 1)).join(needed, ["host", "hour"], "left_semi")
+        logins.write_batch(break_ins(near.where("current")).join(asked, ["host", "hour"], "left_semi"), batch_id)
+
+    _finish(copies.writeStream.outputMode("update").option("checkpointLocation", f"{path}/checkpoint")
+            .foreachBatch(correct).trigger(availableNow=True).start())
+    return logins.read(spark).where("critical > 0").select(
+        "line_id", "host", "user", "src_ip", "login_at", "critical", "download_at", "privilege_at", "persistence_at")
