@@ -6,12 +6,16 @@ which shuffle once on the message id to collapse redeliveries.
 
 from __future__ import annotations
 
+import secrets
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.operators import formats, routing
 from logsift.operators.envelope import drop_unpublishable
 from logsift.operators.normalize import to_event_table
+from logsift.operators.stand_ins import replace_addresses
 from logsift.plans import base
 from logsift.plans.projections import envelope_events
 from logsift.session import stored, work_dir
@@ -158,3 +162,23 @@ def write_events(spark: SparkSession, root: str, out: str | None = None) -> Data
     sinks.rebuild_events(events, path)
     return sinks.read_events(spark, path, events).select(
         "line_id", "measurement", "event_date", "ingest_ts", "event_type", "severity")
+
+
+# ------------------------------------------------------------- research data
+
+RELEASE_KEY = "spark.logsift.release.secret"
+
+
+def address_free_release(spark: SparkSession, root: str, key: str | None = None) -> DataFrame:
+    """All raw log lines with stand-ins for their IP addresses, as data for research.
+
+    Equal addresses get equal stand-ins in every log, and neighbours stay neighbours.  The secret
+    ``key`` is taken from the setting ``spark.logsift.release.secret`` if none is given; if that is
+    unset too, the session gets a new one, and later releases will not match this one.
+    """
+    key = key or spark.conf.get(RELEASE_KEY, None)
+    if not key:
+        key = secrets.token_hex(32)
+        spark.conf.set(RELEASE_KEY, key)
+    lines = reduce(DataFrame.unionByName, (read_table(spark, root, name).select("line_id", "value") for name in ("shell_lines", "audit_lines", "journal_lines")))
+    return lines.select("line_id", replace_addresses(F.col("value"), key.encode()).alias("value"))
