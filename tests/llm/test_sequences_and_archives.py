@@ -125,3 +125,13 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, odd_documents,
     for _, stage in corpus_pipeline.STAGES:
         empty = stored(stage(spark, empty, ""), "test-stage")
     assert empty.count() == 0
+
+
+def test_near_duplicates_go_whatever_their_ids(spark):
+    """Different texts under one id both stay; copies without an id go."""
+    texts = [" ".join(f"{name}{i}" for i in range(60)) for name in "abc"]
+    near = texts[0].replace("a30", "changed")
+    rows = [(7, texts[0]), (7, texts[1]), (3, near), (None, texts[2]), (None, texts[2]), (None, texts[1]), (9, texts[1]), (5, None), (6, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = dict(corpus_pipeline.STAGES)["near duplicates"](spark, docs, "")
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [(3, near), (7, texts[1]), (None, texts[2]), (5, None), (6, None), (None, None)]))
