@@ -23,13 +23,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near-identical texts.
+    """Keep one document of each group of near-identical texts: that with the smallest ``doc_id``.
 
-    Of rows that share a ``doc_id`` one stays; rows without one stay as they are.
+    Rows are told apart by ``doc_id`` and text, so neither those that share a ``doc_id`` nor those
+    without one are lost or left out. Of equal rows one stays.
     """
     configure(spark)
-    kept = stored(near_duplicates.near_duplicates(docs).where("kept").select("doc_id"), "pipeline-kept")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where(F.col("doc_id").isNull()))
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    classes = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = rows.select("doc_id", "_row").join(classes, "_row").groupBy("component_id").agg(first.alias("_row"))
+    return rows.join(stored(kept.select("_row"), "pipeline-kept"), "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
