@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsift.session import work_dir
+from logsift.session import ship_package, work_dir
 
 END = -1
 _PLACES = "array<struct<gap: int, item: string, early: boolean>>"
@@ -41,6 +41,7 @@ def common_sequences(rows: DataFrame, items: str, at_least: int) -> DataFrame:
     Lists hold no nulls.
     """
     spark, path = rows.sparkSession, work_dir(rows.sparkSession, "common-sequences")
+    ship_package(spark)
     places_in = F.udf(_places, _PLACES, useArrow=True)
 
     def written(df: DataFrame, name: str, mode: str = "error") -> DataFrame:

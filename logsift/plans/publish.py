@@ -18,7 +18,7 @@ from logsift.operators.normalize import to_event_table
 from logsift.operators.stand_ins import replace_addresses
 from logsift.plans import base
 from logsift.plans.projections import envelope_events
-from logsift.session import stored, work_dir
+from logsift.session import ship_package, stored, work_dir
 from logsift.sinks import tables as sinks
 from logsift.sources.tables import read_table
 
@@ -180,5 +180,6 @@ def address_free_release(spark: SparkSession, root: str, key: str | None = None)
     if not key:
         key = secrets.token_hex(32)
         spark.conf.set(RELEASE_KEY, key)
+    ship_package(spark)
     lines = reduce(DataFrame.unionByName, (read_table(spark, root, name).select("line_id", "value") for name in ("shell_lines", "audit_lines", "journal_lines")))
     return lines.select("line_id", replace_addresses(F.col("value"), key.encode()).alias("value"))

@@ -86,8 +86,8 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per application).
 
-    Needed only by the Python data source; if the package is installed on
-    the executors already, shipping a copy is harmless.
+    Needed by the Python data source and by Python functions of the log jobs; if the
+    package is installed on the executors already, shipping a copy is harmless.
     """
     import shutil
 
