@@ -5,14 +5,16 @@ All log lines and messages are made up for the tests.
 
 import json
 import os
+import threading
 import time
 
 import pytest
 from pyspark.sql import Row
 
 from logsift.sources.storage import matching_files
+from logsift.streaming import growing
 from logsift.streaming.clients import deliver, publish_to_client
-from logsift.streaming.growing import follow_growing_logs
+from logsift.streaming.growing import follow_growing_logs, GrowingLogsReader
 
 
 def _append(path, data: bytes, mode="ab"):
@@ -152,6 +154,47 @@ def test_lines_longer_than_a_batch_stay_whole(spark, tmp_path):
     assert sorted(r["value"] for r in _follow(spark, log, tmp_path, max_bytes=64)) == ["", "a" * 200, "b", "\u00e9" * 50]
 
 
+def test_a_backlog_is_dealt_out_without_listing_all_files_for_each_batch(tmp_path, monkeypatch):
+    monkeypatch.setattr(growing, "REST", 10**9)
+    log, looks = str(tmp_path / "h" / "audit.log"), []
+    monkeypatch.setattr(growing, "list_files", lambda *args, listed=growing.list_files: looks.append(args) or listed(*args))
+    reader = GrowingLogsReader({"path": f"{tmp_path}/h/audit.log", "progress": str(tmp_path / "progress"), "maxLines": "10", "start": "earliest"})
+    lines = [f"made-up line {i}" for i in range(400)]
+
+    def deal(offset):
+        new = reader.latestOffset()
+        rows = [row[2] for part in reader.partitions(offset, new) for row in reader.read(part)]
+        assert len(rows) <= 10
+        return new, rows
+
+    _append(log, "".join(f"{line}\n" for line in lines[:300]).encode())
+    offset, seen = reader.initialOffset(), []
+    before = len(looks)
+    for _ in range(20):
+        offset, rows = deal(offset)
+        seen += rows
+    assert len(looks) - before == 1 and seen == lines[:200]
+    _rotate(log)  # with a backlog in the old file
+    _append(log, "".join(f"{line}\n" for line in lines[300:]).encode())
+    for _ in range(25):
+        offset, rows = deal(offset)
+        seen += rows
+    assert sorted(seen) == sorted(lines)
+
+
+def test_many_local_files_are_checked_without_threads(tmp_path, monkeypatch):
+    used = set()
+    monkeypatch.setattr(growing, "holds", lambda *args, held=growing.holds: used.add(threading.get_ident()) or held(*args))
+    for i in range(50):
+        _append(str(tmp_path / "logs" / f"log{i}x"), b"made up\n")
+    reader = GrowingLogsReader({"path": f"{tmp_path}/logs/*", "progress": str(tmp_path / "progress")})
+    start = reader.initialOffset()
+    for i in range(50):
+        _append(str(tmp_path / "logs" / f"log{i}x"), b"more\n")
+    rows = [row[2] for part in reader.partitions(start, reader.latestOffset()) for row in reader.read(part)]
+    assert rows == ["more"] * 50 and used == {threading.get_ident()}
+
+
 class _Client:
     """Writes what it accepts to a file; refuses or disconnects on some first attempts."""
 
