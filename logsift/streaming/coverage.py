@@ -1,7 +1,8 @@
 """How far each log file was read without a gap, kept up to date while lines arrive in any order.
 
 The state of a file is a list of byte ranges, each with the day on which it was first covered, and
-a few numbers for every day. It grows with files, days and gaps, not with lines.
+a few numbers for every day. It grows with files, days and gaps, not with lines. A host's files are kept
+together, since most are small and each call from Spark costs more than a small file's lines.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from logsift.session import ship_package
 
 FILE = ["source", "host", "origin"]
-STATE = "starts array<long>, ends array<long>, since array<int>, days array<int>, read array<long>, lines array<long>"
+STATE = ("origins array<string>, starts array<array<long>>, ends array<array<long>>, since array<array<int>>, "
+         "days array<array<int>>, read array<array<long>>, lines array<array<long>>")
 RESULT = "source string, host string, origin string, day date, complete_to long, read_to long, missing long, repeated long"
 NEVER = np.iinfo(np.int32).max
 
@@ -90,14 +92,31 @@ class Coverage:
                 yield day, int(ends[0]) if starts[0] == 0 else 0, end, end - int((ends - starts).sum()), rows - lines
 
 
+def _by_file(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str | None, np.ndarray]]:
+    """Each file's name and its lines' starts, ends and days."""
+    numbers: dict[str | None, int] = {}
+    parts = []
+    for rows in batches:
+        codes, names = pd.factorize(rows["origin"], use_na_sentinel=False)
+        places = np.array([numbers.setdefault(None if pd.isna(name) else name, len(numbers)) for name in names], np.int64)
+        parts.append(np.stack([places[codes], *(rows[c].to_numpy(np.int64) for c in ("byte_offset", "stop", "day"))]))
+    lines = np.concatenate(parts, axis=1)
+    lines = lines[:, np.argsort(lines[0], kind="stable")]
+    cuts = np.searchsorted(lines[0], np.arange(len(numbers) + 1))
+    for name, number in numbers.items():
+        yield name, lines[1:, cuts[number]:cuts[number + 1]]
+
+
 def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    coverage = Coverage(*state.get) if state.exists else Coverage()
-    first = min(coverage.add(*(b[c].to_numpy(np.int64) for c in ("byte_offset", "stop", "day"))) for b in batches if len(b))
-    state.update(coverage.state())
-    rows = pd.DataFrame(coverage.report(first), columns=["day", "complete_to", "read_to", "missing", "repeated"])
+    files = {name: known for name, *known in zip(*state.get, strict=True)} if state.exists else {}
+    days = []
+    for name, lines in _by_file(batches):
+        coverage = Coverage(*files.get(name, ()))
+        days += [(*key, name, *day) for day in coverage.report(coverage.add(*lines))]
+        files[name] = coverage.state()
+    state.update((list(files), *map(list, zip(*files.values(), strict=True))))
+    rows = pd.DataFrame(days, columns=[*FILE, "day", "complete_to", "read_to", "missing", "repeated"])
     rows["day"] = pd.to_datetime(rows["day"], unit="D").dt.date
-    for position, (name, value) in enumerate(zip(FILE, key, strict=True)):
-        rows.insert(position, name, value)
     yield rows
 
 
@@ -112,4 +131,4 @@ def file_coverage(spark: SparkSession, lines: DataFrame) -> DataFrame:
     ship_package(spark)
     stop = F.col("byte_offset") + F.octet_length("value") + 1
     rows = lines.select(*FILE, "byte_offset", stop.alias("stop"), F.unix_date(F.to_date("landed_at")).alias("day"))
-    return rows.groupBy(*FILE).applyInPandasWithState(_update, RESULT, STATE, "update", GroupStateTimeout.NoTimeout)
+    return rows.groupBy("source", "host").applyInPandasWithState(_update, RESULT, STATE, "update", GroupStateTimeout.NoTimeout)

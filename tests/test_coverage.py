@@ -3,8 +3,9 @@
 import random
 
 import numpy as np
+import pandas as pd
 
-from logsift.streaming.coverage import Coverage
+from logsift.streaming.coverage import _update, Coverage
 
 
 def test_ranges_equal_sets_of_bytes_whatever_the_order_of_arrival():
@@ -28,3 +29,25 @@ def test_ranges_equal_sets_of_bytes_whatever_the_order_of_arrival():
             end = max(b for _, b in rows)
             expected[day] = min(set(range(end + 1)) - held), end, end - len(held), len(rows) - len({a for a, _ in rows})
         assert latest == expected
+
+
+class _State:
+    exists = False
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_all_files_of_a_host_are_updated_together():
+    def lines(*rows):
+        return pd.DataFrame(rows, columns=["origin", "byte_offset", "stop", "day"])
+
+    def update(*batches):
+        return [tuple(map(str, r)) for rows in _update(("bash", "h"), iter(batches), state) for r in rows.itertuples(index=False)]
+
+    state = _State()
+    first = update(lines(("a", 0, 5, 1), ("b", 3, 9, 1)), lines(("a", 5, 7, 2)))
+    assert first == [("bash", "h", "a", "1970-01-02", "5", "5", "0", "0"), ("bash", "h", "a", "1970-01-03", "7", "7", "0", "0"),
+                     ("bash", "h", "b", "1970-01-02", "0", "9", "3", "0")]
+    assert update(lines(("b", 0, 3, 2), ("b", 3, 9, 2))) == [("bash", "h", "b", "1970-01-03", "9", "9", "0", "1")]
+    assert state.get[0] == ["a", "b"]
