@@ -51,7 +51,7 @@ def balance_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every document, placed in sequences of 1024."""
     configure(spark)
-    return packing.pack(stored(packing.tokenize(docs.select("doc_id", "text")), "pipeline-pieces"))
+    return packing.pack(packing.tokenize(docs.select("doc_id", "text")))
 
 
 STAGES = [

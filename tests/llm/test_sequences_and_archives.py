@@ -1,6 +1,7 @@
 import gzip
 import os
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -38,6 +39,14 @@ def test_packing_is_gapless_and_tight(spark):
     assert packing.pack(rows.limit(0)).count() == 0
 
 
+def test_packing_does_not_shuffle_token_ids(spark, capsys):
+    rows = spark.range(5000, numPartitions=4).select((F.col("id") % 1024 + 1).alias("length"), F.lit(b"made up").alias("ids"))
+    packing.pack(rows).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not any("ids#" in columns for columns in shuffled)
+    assert packing.pack(rows).select("sequence_id", "offset").distinct().count() == 5000
+
+
 def test_best_fit_fills_exact_gaps():
     runs = packing.best_fit({700: 3, 324: 2, 300: 1, 24: 1})
     assert max(first + n for _, _, n, first, _ in runs) == 3
