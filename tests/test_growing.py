@@ -11,6 +11,7 @@ import time
 import pytest
 from pyspark.sql import Row
 
+from logsift.sources import storage
 from logsift.sources.storage import matching_files
 from logsift.streaming import growing
 from logsift.streaming.clients import deliver, publish_to_client
@@ -195,6 +196,17 @@ def test_many_local_files_are_checked_without_threads(tmp_path, monkeypatch):
     assert rows == ["more"] * 50 and used == {threading.get_ident()}
 
 
+def test_a_small_file_is_opened_once_to_read_it(tmp_path, monkeypatch):
+    for i in range(50):
+        _append(str(tmp_path / "logs" / f"log{i}x"), b"made up\n")
+    reader = GrowingLogsReader({"path": f"{tmp_path}/logs/*", "progress": str(tmp_path / "progress"), "start": "earliest"})
+    parts, opened = reader.partitions(reader.initialOffset(), reader.latestOffset()), []
+    for module in (growing, storage):
+        monkeypatch.setattr(module, "resolve", lambda path, found=storage.resolve: opened.append(path) or found(path))
+    assert [row[2] for part in parts for row in reader.read(part)] == ["made up"] * 50
+    assert len(opened) == len(set(opened)) == 50
+
+
 class _Client:
     """Writes what it accepts to a file; refuses or disconnects on some first attempts."""
 
