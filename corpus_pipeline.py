@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.llm import language, mixing, near_duplicates, packing, secrets
-from logsift.llm.tables import read
+from logsift.llm.tables import marked, read
 from logsift.session import configure, stored
 
 
@@ -26,14 +26,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     """Keep one document of each group of near-identical texts: that with the smallest ``doc_id``.
 
     Rows are told apart by ``doc_id`` and text, so neither those that share a ``doc_id`` nor those
-    without one are lost or left out. Of equal rows one stays.
+    without one are lost or left out. Of equal rows one stays. Texts are shuffled only where a row may have copies.
     """
     configure(spark)
     rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
     classes = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
-    kept = rows.select("doc_id", "_row").join(classes, "_row").groupBy("component_id").agg(first.alias("_row"))
-    return rows.join(stored(kept.select("_row"), "pipeline-kept"), "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    members = stored(rows.select("doc_id", "_row").join(classes, "_row"), "pipeline-members")
+    groups = stored(members.groupBy("component_id").agg(first.alias("_row"), F.count(F.lit(1)).alias("n")), "pipeline-groups")
+    copies = members.join(groups.where("n > 1").select("component_id"), "component_id", "left_semi").select("_row")
+    rows = marked(rows, "_row", stored(copies, "pipeline-copies"))
+    chosen = rows.where("_marked").join(groups.select("_row"), "_row", "left_semi").dropDuplicates(["_row"])
+    return rows.where("not _marked").unionByName(chosen).select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

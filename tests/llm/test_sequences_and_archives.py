@@ -144,3 +144,11 @@ def test_near_duplicates_go_whatever_their_ids(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = dict(corpus_pipeline.STAGES)["near duplicates"](spark, docs, "")
     assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [(3, near), (7, texts[1]), (None, texts[2]), (5, None), (6, None), (None, None)]))
+
+
+def test_documents_without_copies_are_not_shuffled(spark):
+    """They stay in the order of their input; only a text with copies may move."""
+    texts = [" ".join(f"word{i}of{n}" for i in range(30)) for n in range(200)]
+    docs = spark.createDataFrame([*enumerate(texts), (200, texts[7])], "doc_id long, text string").coalesce(1)
+    kept = [r.doc_id for r in dict(corpus_pipeline.STAGES)["near duplicates"](spark, docs, "").collect()]
+    assert kept == [*range(7), *range(8, 200), 7]
