@@ -3,6 +3,7 @@
 All log lines and messages are made up for the tests.
 """
 
+import gc
 import json
 import os
 import threading
@@ -207,6 +208,27 @@ def test_a_small_file_is_opened_once_to_read_it(tmp_path, monkeypatch):
     assert len(opened) == len(set(opened)) == 50
 
 
+def test_positions_of_many_files_are_gone_through_once_a_batch(tmp_path, monkeypatch):
+    for i in range(3000):
+        _append(str(tmp_path / "logs" / f"log{i}x"), b"made up\n")
+    reader = GrowingLogsReader({"path": f"{tmp_path}/logs/*", "progress": str(tmp_path / "progress"), "start": "earliest"})
+    start, collected, read = reader.initialOffset(), [], []
+
+    def collecting(phase, info):
+        collected.append(phase)
+
+    gc.callbacks.append(collecting)
+    try:
+        end = reader.latestOffset()
+    finally:
+        gc.callbacks.remove(collecting)
+    monkeypatch.setattr(reader.progress, "read", lambda batch, found=reader.progress.read: read.append(batch) or found(batch))
+    parts = reader.partitions(start, end)
+    assert sum(len(part.ranges) for part in parts) == 3000
+    assert collected.count("start") <= 2  # none while the files are looked at
+    assert read == [] and gc.isenabled()
+
+
 class _Client:
     """Writes what it accepts to a file; refuses or disconnects on some first attempts."""
 
