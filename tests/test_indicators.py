@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from logsift.operators.indicators import clean_indicators, find_indicators
+from logsift.operators.indicators import clean_indicators, find_indicators, lookup_keys
 from logsift.operators.routing import filter_traffic, topic_filter_regex
 
 
@@ -21,6 +21,15 @@ def test_indicators_equal_a_plain_search(spark):
     assert got == sorted((i, w) for i, t in enumerate(texts) if t for w in wanted if w and re.search(free.format(re.escape(w)), t.lower()))
 
 
+def test_similar_indicators_are_looked_up_by_different_keys(spark):
+    wanted = [f"curl -s http://files.example/{n:03d}.sh | sh" for n in range(50)] + ["..", "10.0.0.1", "sh -i", "$("]
+    indicators = clean_indicators(spark.createDataFrame([(w,) for w in wanted] * 2 + [(None,), ("",)], "indicator string"))
+    assert lookup_keys(indicators).select("key").distinct().count() == len(wanted)
+    texts = [*wanted, "1." * 200_000, None]
+    found = find_indicators(spark.createDataFrame([(t,) for t in texts], "message string"), "message", indicators)
+    assert sorted(r["indicator"] for r in found.collect()) == sorted(wanted)
+
+
 def test_filters_select_what_subscribing_to_each_would(spark):
     rng = random.Random(6)
     levels = ["a", "b", "", "+", "host", "$SYS"]
