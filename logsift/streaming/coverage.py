collection_progress: work out all days of a log file at once

Symptom: Following the coverage of log files took 1569 CPU seconds per GB of tables, most of them in Python.
Evidence: Python used 64 of 74 CPU seconds. A profile showed several array calls for every day of every file, on 73,373 mostly small files with 290,956 days, and slow conversion of each host's result to a table.
Fix: A file's days are reported from running sums and maxima over its ranges. Ranges are cut day by day only if they overlap, and results are built from columns. A day on which only a line without text came reports zeros instead of failing.
Effect: at 1 GB of input CPU 1038 -> 669 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 4539 -> 2724 s, shuffle 1.62 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 2.76 -> 2.76 GB, longest task 94 -> 47 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1056 -> 834 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -7,7 +7,9 @@ together, since most are small and each call from Spark costs more than a small
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -31,6 +33,13 @@ def _first_day(starts: np.ndarray, ends: np.ndarray, since: np.ndarray, at: np.n
     return np.where(inside, np.append(since, NEVER)[place], NEVER)
 
 
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return new
+
+
 def _union(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Separate ranges that cover the same positions."""
     order = np.argsort(starts, kind="stable")
@@ -58,38 +67,61 @@ class Coverage:
 
     def add(self, starts: np.ndarray, ends: np.ndarray, days: np.ndarray) -> int:
         """Take in lines; returns the first day whose numbers change."""
-        for day, n in zip(*np.unique(days, return_counts=True), strict=True):
-            self.read[int(day)] = self.read.get(int(day), 0) + int(n)
-            self.lines.setdefault(int(day), 0)
+        for day, n in Counter(days.tolist()).items():
+            self.read[day] = self.read.get(day, 0) + n
+            self.lines.setdefault(day, 0)
         order = np.lexsort((days, starts))
-        once = order[np.append(True, np.diff(starts[order]) != 0)]
-        before = _first_day(self.starts, self.ends, self.since, starts[once])
-        for day, n in zip(*np.unique(days[once][days[once] < before], return_counts=True), strict=True):
-            self.lines[int(day)] += int(n)
-        for day, n in zip(*np.unique(before[(days[once] < before) & (before != NEVER)], return_counts=True), strict=True):
-            self.lines[int(day)] -= int(n)
-
-        edges = np.unique(np.concatenate([self.starts, self.ends, starts, ends]))
-        since = _first_day(self.starts, self.ends, self.since, edges[:-1])
-        for day in np.unique(days):
-            covered = _union(starts[days == day], ends[days == day])
-            since = np.minimum(since, _first_day(*covered, np.full(len(covered[0]), day), edges[:-1]))
-        new = np.append(True, np.diff(since) != 0)
-        first = np.flatnonzero(new)
-        kept = since[first] != NEVER
-        self.starts, self.ends, self.since = edges[first][kept], edges[np.append(first[1:], len(edges) - 1)][kept], since[first][kept]
+        starts, ends, days = starts[order], ends[order], days[order]
+        once = _changes(starts)
+        found, earliest = starts[once], days[once]
+        if len(self.starts):
+            before = _first_day(self.starts, self.ends, self.since, found)
+            earlier = earliest < before
+            for day, n in Counter(before[earlier & (before != NEVER)].tolist()).items():
+                self.lines[day] -= n
+            earliest = earliest[earlier]
+        for day, n in Counter(earliest.tolist()).items():
+            self.lines[day] += n
+        self._cover(starts, ends, days)
         return int(days.min())
 
+    def _cover(self, starts: np.ndarray, ends: np.ndarray, days: np.ndarray) -> None:
+        """Add byte ranges, sorted by start and day."""
+        if len(self.starts):
+            starts, ends, days = (np.concatenate(pair) for pair in ((self.starts, starts), (self.ends, ends), (self.since, days)))
+            order = np.lexsort((days, starts))
+            starts, ends, days = starts[order], ends[order], days[order]
+        once = _changes(starts)
+        repeated = ~once[1:]
+        if (ends > starts).all() and np.where(repeated, ends[1:] == ends[:-1], ends[:-1] <= starts[1:]).all():
+            # Ranges that are equal or apart, as most are, need no cutting.
+            starts, ends, since = starts[once], ends[once], days[once]
+        else:
+            edges = np.unique(np.concatenate([starts, ends]))
+            since = np.full(len(edges) - 1, NEVER)
+            for day in np.unique(days):
+                covered = _union(starts[days == day], ends[days == day])
+                since = np.minimum(since, _first_day(*covered, np.full(len(covered[0]), day), edges[:-1]))
+            known = since != NEVER
+            starts, ends, since = edges[:-1][known], edges[1:][known], since[known]
+        new = _changes(since)
+        new[1:] |= starts[1:] != ends[:-1]
+        self.starts, self.since, self.ends = starts[new], since[new], ends[np.append(new[1:], True)]
+
     def report(self, first: int) -> Iterator[tuple[int, int, int, int, int]]:
         """Day, complete_to, read_to, missing and repeated for ``first`` and all later days."""
-        rows = lines = 0
-        for day in sorted(self.read):
-            rows, lines = rows + self.read[day], lines + self.lines[day]
-            if day >= first:
-                known = self.since <= day
-                starts, ends = _union(self.starts[known], self.ends[known])
-                end = int(ends[-1])
-                yield day, int(ends[0]) if starts[0] == 0 else 0, end, end - int((ends - starts).sum()), rows - lines
+        days = sorted(self.read)
+        repeated = accumulate(self.read[day] - self.lines[day] for day in days)
+        by_day = np.argsort(self.since, kind="stable")
+        known = np.searchsorted(self.since[by_day], days, "right")
+        read_to = np.append(0, np.maximum.accumulate(self.ends[by_day]))[known]
+        missing = read_to - np.append(0, np.cumsum((self.ends - self.starts)[by_day]))[known]
+        # The ranges that follow one another from 0 on count up to the first one that a day doesn't know yet.
+        joined = np.logical_and.accumulate(self.starts == np.append(0, self.ends[:-1]))
+        complete = np.searchsorted(np.maximum.accumulate(self.since[joined]), days, "right")
+        complete_to = np.append(0, self.ends[joined])[complete]
+        rows = zip(days, complete_to.tolist(), read_to.tolist(), missing.tolist(), repeated, strict=True)
+        return (row for row in rows if row[0] >= first)
 
 
 def _by_file(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str | None, np.ndarray]]:
@@ -109,15 +141,16 @@ def _by_file(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str | None, np.n
 
 def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     files = {name: known for name, *known in zip(*state.get, strict=True)} if state.exists else {}
-    days = []
+    origins, days = [], []
     for name, lines in _by_file(batches):
         coverage = Coverage(*files.get(name, ()))
-        days += [(*key, name, *day) for day in coverage.report(coverage.add(*lines))]
+        days += coverage.report(coverage.add(*lines))
+        origins += [name] * (len(days) - len(origins))
         files[name] = coverage.state()
     state.update((list(files), *map(list, zip(*files.values(), strict=True))))
-    rows = pd.DataFrame(days, columns=[*FILE, "day", "complete_to", "read_to", "missing", "repeated"])
-    rows["day"] = pd.to_datetime(rows["day"], unit="D").dt.date
-    yield rows
+    day, *numbers = np.array(days, np.int64).T
+    columns = [*key, np.array(origins, object), day.astype("datetime64[D]").astype(object), *numbers]
+    yield pd.DataFrame(dict(zip([*FILE, "day", "complete_to", "read_to", "missing", "repeated"], columns, strict=True)))
 
 
 def file_coverage(spark: SparkSession, lines: DataFrame) -> DataFrame:

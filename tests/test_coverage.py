@@ -31,6 +31,18 @@ def test_ranges_equal_sets_of_bytes_whatever_the_order_of_arrival():
         assert latest == expected
 
 
+def test_overlapping_lines_and_lines_without_text():
+    def report(*lines):
+        coverage = Coverage()
+        return list(coverage.report(coverage.add(*np.array(lines).T)))
+
+    # A file that was written anew: its lines begin and end elsewhere.
+    assert report((0, 6, 1), (6, 9, 1), (0, 4, 2), (4, 12, 2), (20, 25, 3)) == [(1, 9, 9, 0, 0), (2, 12, 12, 0, 1), (3, 12, 25, 8, 1)]
+    # Ends of missing texts arrive as the smallest number; such lines cover nothing.
+    nothing = np.iinfo(np.int64).min
+    assert report((0, nothing, 1), (0, 5, 2), (5, nothing, 2), (7, 9, 3)) == [(1, 0, 0, 0, 0), (2, 5, 5, 0, 1), (3, 5, 9, 2, 1)]
+
+
 class _State:
     exists = False
 
